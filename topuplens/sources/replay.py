@@ -1,0 +1,135 @@
+"""Replaying a Parquet dump of a topic as a stream, with the semantics of a topic source.
+
+The source keeps a position per topic partition, starts from the earliest
+offset or from given positions, and can cap how many offsets of each
+partition one micro-batch takes, like the service's per-partition rate limit.
+Each micro-batch reads offset ranges; a range is one task, and a large range
+is split into several tasks so that a hot partition spreads over the cluster.
+Exact repeats of an offset in the dump (segments read twice) are delivered
+once, as a live topic would.
+
+Use it to re-run the reports over a recorded topic; read live topics with
+Spark's Kafka source (``topuplens.streaming.sources.kafka_stream``).
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+
+from topuplens.settings import ENVELOPE_DDL
+
+FORMAT = "topic_replay"
+
+
+class OffsetRange(InputPartition):
+    def __init__(self, topic: str, partition: int, start: int, end: int):
+        self.topic = topic
+        self.partition = partition
+        self.start = start
+        self.end = end
+
+
+class TopicReplaySource(DataSource):
+    """Options: ``path`` (the Parquet dump), ``extents`` (JSON ``{topic: {partition:
+    [first, end]}}``), ``startingOffsets`` (``earliest`` or JSON ``{topic:
+    {partition: offset}}``), ``maxOffsetsPerPartition`` and ``offsetsPerTask``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return FORMAT
+
+    def schema(self) -> str:
+        return ENVELOPE_DDL
+
+    def streamReader(self, schema):
+        return TopicReplayReader(self.options)
+
+
+class TopicReplayReader(DataSourceStreamReader):
+    def __init__(self, options):
+        self.path = options["path"]
+        self.extents = {
+            t: {p: (int(b[0]), int(b[1])) for p, b in parts.items()}
+            for t, parts in json.loads(options["extents"]).items()
+        }
+        self.starting = options.get("startingOffsets", "earliest")
+        cap = int(options.get("maxOffsetsPerPartition", "0") or 0)
+        self.cap = cap if cap > 0 else None
+        self.per_task = max(1, int(options.get("offsetsPerTask", "1000000")))
+        self.cursor = None
+
+    def initialOffset(self):
+        stored = {} if self.starting == "earliest" else json.loads(self.starting)
+        start = {}
+        for topic, parts in self.extents.items():
+            start[topic] = {}
+            for p, (first, end) in parts.items():
+                pos = stored.get(topic, {}).get(p)
+                start[topic][p] = first if pos is None else min(max(int(pos), first), end)
+        return start
+
+    def latestOffset(self):
+        base = self.cursor if self.cursor is not None else self.initialOffset()
+        latest = {}
+        for topic, parts in self.extents.items():
+            latest[topic] = {}
+            for p, (_first, end) in parts.items():
+                at = base.get(topic, {}).get(p, _first)
+                latest[topic][p] = end if self.cap is None else min(end, at + self.cap)
+        self.cursor = latest
+        return latest
+
+    def partitions(self, start, end):
+        # Also called with start == end when a query restarts from its checkpoint,
+        # which tells the reader where the stream stands.
+        self.cursor = end
+        ranges = []
+        for topic, parts in end.items():
+            for p, stop in parts.items():
+                lo = start.get(topic, {}).get(p, self.extents[topic][p][0])
+                while lo < stop:
+                    hi = min(stop, lo + self.per_task)
+                    ranges.append(OffsetRange(topic, int(p), lo, hi))
+                    lo = hi
+        return ranges
+
+    def read(self, partition):
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
+        import pyarrow.dataset as ds
+
+        wanted = (
+            (ds.field("topic") == partition.topic)
+            & (ds.field("partition_id") == partition.partition)
+            & (ds.field("msg_offset") >= partition.start)
+            & (ds.field("msg_offset") < partition.end)
+        )
+        table = ds.dataset(self.path, format="parquet").to_table(
+            columns=["topic", "partition_id", "msg_offset", "msg_key", "value", "ingest_ts"], filter=wanted
+        )
+        if table.num_rows == 0:
+            return iter(())
+        table = table.take(pc.sort_indices(table, sort_keys=[("msg_offset", "ascending")]))
+        offsets = table.column("msg_offset").to_numpy()
+        first = np.ones(len(offsets), dtype=bool)
+        first[1:] = offsets[1:] != offsets[:-1]
+        table = table.filter(pa.array(first))
+        table = table.cast(
+            pa.schema(
+                [
+                    ("topic", pa.string()),
+                    ("partition_id", pa.int32()),
+                    ("msg_offset", pa.int64()),
+                    ("msg_key", pa.binary()),
+                    ("value", pa.string()),
+                    ("ingest_ts", pa.timestamp("us", tz="UTC")),
+                ]
+            )
+        )
+        return iter(table.to_batches())
+
+    def commit(self, end):
+        self.cursor = end if self.cursor is None else self.cursor
