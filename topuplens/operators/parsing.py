@@ -15,8 +15,14 @@ _RECORD = "_record"
 
 
 def with_record(df: DataFrame, value: str = "value") -> DataFrame:
-    """Attach the parsed record struct as a hidden column."""
-    return df.withColumn(_RECORD, parse_record(F.col(value)))
+    """Attach the parsed record struct as a hidden column.
+
+    The parse is the costliest step, so it runs once per row inside a
+    one-element generator: filters on the parsed fields then stay above it,
+    instead of being pushed below the projection with the parse inlined into
+    every predicate.
+    """
+    return df.select("*", F.explode(F.array(parse_record(F.col(value)))).alias(_RECORD))
 
 
 def parsed_fields(df: DataFrame, key: Sequence[str] = MESSAGE_KEY, keep: Sequence[str] = ()) -> DataFrame:

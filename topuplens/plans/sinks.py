@@ -52,14 +52,18 @@ def _write_store(spark: SparkSession, store: DataFrame) -> str:
 def sink_daily_counters(spark: SparkSession, folder: str) -> DataFrame:
     """Day counters after adding the log's daily overview to the stored ones."""
     store = read_table(spark, folder, "counter_store")
-    totals = C.add_day_totals(C.stored_day_totals(store), J.daily_overview(spark, folder))
-    written = spark.read.parquet(_write_store(spark, C.updated_store(store, day_totals=totals)))
+    daily = J.daily_overview(spark, folder)
+    touched = C.add_day_totals(C.stored_day_totals(store).join(daily.select("day"), "day", "left_semi"), daily)
+    written = spark.read.parquet(_write_store(spark, C.updated_store(store, day_totals=touched)))
     return C.stored_day_totals(written)
 
 
 def sink_minute_counter(spark: SparkSession, folder: str) -> DataFrame:
     """Minute counters after adding the log's order counts to the stored ones."""
     store = read_table(spark, folder, "counter_store")
-    counts = C.add_minute_counts(C.stored_minute_counts(store), J.minute_orders(spark, folder))
-    written = spark.read.parquet(_write_store(spark, C.updated_store(store, minute_counts=counts)))
+    minutes = J.minute_orders(spark, folder)
+    touched = C.add_minute_counts(
+        C.stored_minute_counts(store).join(minutes.select("minute"), "minute", "left_semi"), minutes
+    )
+    written = spark.read.parquet(_write_store(spark, C.updated_store(store, minute_counts=touched)))
     return C.stored_minute_counts(written)

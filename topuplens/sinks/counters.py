@@ -24,26 +24,28 @@ def _number(text):
 
 
 def stored_day_totals(store: DataFrame) -> DataFrame:
-    """Day hashes as typed columns; a missing field reads as absent."""
+    """Day hashes as typed columns; a field the hash lacks reads as 0."""
     days = store.where(F.col("store_key").rlike(_DAY_KEY) & F.col("hash_field").isin(list(DAY_FIELDS)))
     value = _number(F.col("store_value"))
     aggs = [
         F.max(F.when(F.col("hash_field") == f, value)).alias(name) for f, name in DAY_FIELDS.items()
     ]
     wide = days.groupBy(F.col("store_key").alias("day")).agg(*aggs)
+    zero = F.lit(0)
     return wide.select(
         "day",
-        F.col("orders").cast("bigint").alias("orders"),
-        F.round("amount", 2).cast("decimal(28,2)").alias("amount"),
-        F.col("successes").cast("bigint").alias("successes"),
-        F.col("duration_ms").cast("bigint").alias("duration_ms"),
+        F.coalesce(F.col("orders").cast("bigint"), zero).alias("orders"),
+        F.coalesce(F.round("amount", 2), zero).cast("decimal(28,2)").alias("amount"),
+        F.coalesce(F.col("successes").cast("bigint"), zero).alias("successes"),
+        F.coalesce(F.col("duration_ms").cast("bigint"), zero).alias("duration_ms"),
     )
 
 
 def stored_minute_counts(store: DataFrame) -> DataFrame:
     minutes = store.where(F.col("store_key").rlike(_MINUTE_KEY) & F.col("hash_field").isNull())
     return minutes.select(
-        F.col("store_key").alias("minute"), _number(F.col("store_value")).cast("bigint").alias("orders")
+        F.col("store_key").alias("minute"),
+        F.coalesce(_number(F.col("store_value")).cast("bigint"), F.lit(0)).alias("orders"),
     )
 
 

@@ -21,8 +21,18 @@ def topic_messages(messages: DataFrame, topics: Iterable[str] = (LOG_TOPIC,)) ->
 
 
 def once_per_key(df: DataFrame, key: Iterable[str] = MESSAGE_KEY) -> DataFrame:
-    """Keep one row per message key; copies are identical, so any row will do."""
-    return df.dropDuplicates(list(key))
+    """Keep one row per message key.
+
+    Rows sharing a key are exact copies, and every column here is computed
+    from the row alone, so the copies agree on all columns: dropping
+    duplicate rows keeps one per key. Unlike a per-key ``first()``, this
+    runs as a hash aggregation with a map-side partial step, and needs no sort.
+    ``key`` must be among the columns.
+    """
+    missing = [k for k in key if k not in df.columns]
+    if missing:
+        raise ValueError(f"key columns {missing} are not in {df.columns}")
+    return df.distinct()
 
 
 def message_payload(messages: DataFrame, topics: Iterable[str] = (LOG_TOPIC,)) -> DataFrame:
