@@ -130,3 +130,35 @@ def test_dimension_line_without_name_fails(spark):
     lines = spark.createDataFrame([(1, "100 A"), (2, "200")], "line_no long, line string")
     with pytest.raises(Exception, match="without a name"):
         last_wins(lines).collect()
+
+
+def test_shared_names_lists_every_code_of_a_merged_name(spark):
+    from topuplens.sources.dimension import shared_names
+
+    lines = [
+        (1, "10 Alpha"),
+        (2, "11 Alpha"),
+        (3, "12 Beta"),
+        (4, "13 Alpha extra"),
+        (5, "12 Gamma"),
+        (6, "14 Gamma"),
+        (7, ""),
+    ]
+    dim = last_wins(spark.createDataFrame(lines, "line_no bigint, line string"))
+    got = sorted(tuple(r) for r in shared_names(dim).collect())
+    assert got == [
+        ("Alpha", "10", 3),
+        ("Alpha", "11", 3),
+        ("Alpha", "13", 3),
+        ("Gamma", "12", 2),
+        ("Gamma", "14", 2),
+    ]
+
+
+def test_hourly_failure_rate_rounds_half_up(spark):
+    from topuplens.operators.reports import hourly_failure_rate
+
+    facts = [("2026030100", "P", s) for s in [0] + [1] * 7] + [("2026030101", "P", 1)]
+    df = spark.createDataFrame(facts, "hour string, province string, success int")
+    got = sorted(tuple(r) for r in hourly_failure_rate(df).collect())
+    assert got == [("2026030100", "P", 8, 1, 0.13), ("2026030101", "P", 1, 0, 0.0)]

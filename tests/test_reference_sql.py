@@ -2,7 +2,7 @@
 
 import pytest
 
-from topuplens.plans import dimension, facts, messages
+from topuplens.plans import dimension, facts, messages, store
 from topuplens.plans import reference_sql as R
 
 from .compare import assert_same, duck
@@ -35,6 +35,10 @@ JOBS = [
     (messages.message_payload, R.MESSAGE_PAYLOAD_SQL),
     (dimension.dimension_last_wins, R.DIMENSION_LAST_WINS_SQL),
     (dimension.split_dimension_line, R.SPLIT_DIMENSION_LINE_SQL),
+    (dimension.province_code_collisions, R.PROVINCE_CODE_COLLISIONS_SQL),
+    (facts.hourly_failure_rate, R.HOURLY_FAILURE_RATE_SQL),
+    (store.stored_day_counters, R.STORED_DAY_COUNTERS_SQL),
+    (store.stored_minute_counters, R.STORED_MINUTE_COUNTERS_SQL),
 ]
 
 

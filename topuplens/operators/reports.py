@@ -85,6 +85,25 @@ def hourly_province_failures(facts: DataFrame) -> DataFrame:
     return counts.select("hour", "province", _failures(F.col("orders"), F.col("successes")).alias("failures"))
 
 
+def hourly_failure_rate(facts: DataFrame, scale: int = 2) -> DataFrame:
+    """Orders, failures and the failure share per (hour, province).
+
+    The cumulative success rate hides a channel that starts failing now; this
+    shows the share of failed recharges in each hour, rounded half up.
+    """
+    counts = facts.groupBy("hour", "province").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("success").cast("bigint").alias("successes")
+    )
+    failures = _failures(F.col("orders"), F.col("successes"))
+    return counts.select(
+        "hour",
+        "province",
+        "orders",
+        failures.alias("failures"),
+        rounded_rate(failures, F.col("orders"), scale).alias("failure_rate"),
+    )
+
+
 def with_rate(counts: DataFrame, scale: int = 2) -> DataFrame:
     """Add the rounded success rate to rows holding ``orders`` and ``successes``."""
     return counts.withColumn("success_rate", rounded_rate(F.col("successes"), F.col("orders"), scale))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topuplens.sources.dimension import last_wins, split_lines
+from topuplens.sources.dimension import last_wins, shared_names, split_lines
 from topuplens.sources.tables import read_table
 
 
@@ -14,3 +14,8 @@ def split_dimension_line(spark: SparkSession, folder: str) -> DataFrame:
 
 def dimension_last_wins(spark: SparkSession, folder: str) -> DataFrame:
     return last_wins(read_table(spark, folder, "province_lines"))
+
+
+def province_code_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Province names reached by more than one code, with each of those codes."""
+    return shared_names(dimension_last_wins(spark, folder))

@@ -66,6 +66,10 @@ def province_success_rate(spark: SparkSession, folder: str) -> DataFrame:
     return reports.province_success_rate(_facts(spark, folder))
 
 
+def hourly_failure_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.hourly_failure_rate(_facts(spark, folder))
+
+
 def hourly_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and successful amount per request hour: the report the service runs."""
     return reports.hourly_totals(_facts(spark, folder))

@@ -222,3 +222,43 @@ SPLIT_DIMENSION_LINE_SQL = (
     "CASE WHEN len(string_split(line, ' ')) > 1 THEN string_split(line, ' ')[2] END AS province "
     "FROM province_lines WHERE NOT regexp_full_match(line, ' *')"
 )
+
+HOURLY_FAILURE_RATE_SQL = (
+    _FACTS
+    + "SELECT hour, province, count(*) AS orders, count(*) - sum(success) AS failures, "
+    "((200 * (count(*) - sum(success)) + count(*)) // (2 * count(*))) / 100.0 AS failure_rate "
+    "FROM facts GROUP BY hour, province"
+)
+
+PROVINCE_CODE_COLLISIONS_SQL = (
+    "WITH "
+    + _DIMENSION
+    + ", named AS (SELECT province, province_code, count(*) OVER (PARTITION BY province) AS codes FROM dim) "
+    "SELECT province, province_code, codes FROM named WHERE codes > 1"
+)
+
+# Day hashes of the counter store pivoted to one row per day; a missing field is 0.
+_DAY_FIELDS = """
+day_fields AS (
+    SELECT store_key, hash_field, TRY_CAST(store_value AS DECIMAL(38,10)) AS v
+    FROM counter_store
+    WHERE regexp_full_match(store_key, '[0-9]{8}') AND hash_field IN ('count', 'money', 'success', 'time')
+)
+"""
+
+STORED_DAY_COUNTERS_SQL = (
+    "WITH "
+    + _DAY_FIELDS
+    + "SELECT store_key AS day, "
+    "coalesce(CAST(trunc(max(CASE WHEN hash_field = 'count' THEN v END)) AS BIGINT), 0) AS orders, "
+    "coalesce(round(max(CASE WHEN hash_field = 'money' THEN v END), 2), 0) AS amount, "
+    "coalesce(CAST(trunc(max(CASE WHEN hash_field = 'success' THEN v END)) AS BIGINT), 0) AS successes, "
+    "coalesce(CAST(trunc(max(CASE WHEN hash_field = 'time' THEN v END)) AS BIGINT), 0) AS duration_ms "
+    "FROM day_fields GROUP BY store_key"
+)
+
+STORED_MINUTE_COUNTERS_SQL = (
+    "SELECT store_key AS minute, "
+    "coalesce(CAST(trunc(TRY_CAST(store_value AS DECIMAL(38,10))) AS BIGINT), 0) AS orders "
+    "FROM counter_store WHERE regexp_full_match(store_key, '[0-9]{12}') AND hash_field IS NULL"
+)

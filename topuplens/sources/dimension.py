@@ -47,3 +47,14 @@ def last_wins(lines: DataFrame) -> DataFrame:
     return checked.groupBy("province_code").agg(
         F.max_by("province", "line_no").alias("province")
     )
+
+
+def shared_names(dimension: DataFrame) -> DataFrame:
+    """Rows of the code-to-name map whose name is reached by more than one code.
+
+    Reports group by name, so such codes are merged in them; ``codes`` says
+    how many codes share the name. The counts are joined back per name rather
+    than gathered into lists, so no name's codes are collected in one place.
+    """
+    counts = dimension.groupBy("province").agg(F.count(F.lit(1)).alias("codes")).where(F.col("codes") > 1)
+    return dimension.join(counts, "province").select("province", "province_code", "codes")
