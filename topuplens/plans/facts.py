@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from topuplens.operators import rankings, reports
-from topuplens.operators.validation import classify, facts_of, rejects_of
+from topuplens.operators.validation import FACT_COLUMNS, classify, facts_of, rejects_of
 from topuplens.operators.validation import reject_summary as _summary
 from topuplens.plans.inputs import log_payloads, province_map
 from topuplens.settings import MESSAGE_KEY
+from topuplens.sources.topic import once_per_key
 
 
 def classified(spark: SparkSession, folder: str, on_error: str = "quarantine") -> DataFrame:
@@ -46,41 +47,50 @@ def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     return _summary(rejected_records(spark, folder))
 
 
-def _facts(spark: SparkSession, folder: str) -> DataFrame:
-    return facts_of(classified(spark, folder))
+def _facts(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The valid notifications, once per message, with only ``columns`` of the facts.
+
+    Copies of a message agree on every column, so copies are dropped after
+    the projection: the shuffle that drops them carries the message key and
+    the columns a report reads, not the whole fact row.
+    """
+    judged = classify(log_payloads(spark, folder), province_map(spark, folder), dedupe=False)
+    return once_per_key(facts_of(judged).select(*MESSAGE_KEY, *(columns or FACT_COLUMNS)))
 
 
 def daily_overview(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.daily_overview(_facts(spark, folder))
+    return reports.daily_overview(_facts(spark, folder, "day", "amount", "success", "duration_ms"))
 
 
 def minute_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.minute_orders(_facts(spark, folder))
+    return reports.minute_orders(_facts(spark, folder, "minute"))
 
 
 def hourly_province_failures(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.hourly_province_failures(_facts(spark, folder))
+    return reports.hourly_province_failures(_facts(spark, folder, "hour", "province", "success"))
 
 
 def province_success_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.province_success_rate(_facts(spark, folder))
+    return reports.province_success_rate(_facts(spark, folder, "province", "success"))
 
 
 def hourly_failure_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.hourly_failure_rate(_facts(spark, folder))
+    return reports.hourly_failure_rate(_facts(spark, folder, "hour", "province", "success"))
 
 
 def hourly_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and successful amount per request hour: the report the service runs."""
-    return reports.hourly_totals(_facts(spark, folder))
+    return reports.hourly_totals(_facts(spark, folder, "hour", "amount"))
 
 
 def measures_by_minute_province(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.measures_by_minute_province(_facts(spark, folder))
+    return reports.measures_by_minute_province(
+        _facts(spark, folder, "minute", "province", "amount", "success", "duration_ms")
+    )
 
 
 def failure_count(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.failure_count(_facts(spark, folder))
+    return reports.failure_count(_facts(spark, folder, "province", "success"))
 
 
 def rounded_success_rate(spark: SparkSession, folder: str) -> DataFrame:
