@@ -39,6 +39,8 @@ JOBS = [
     (facts.hourly_failure_rate, R.HOURLY_FAILURE_RATE_SQL),
     (store.stored_day_counters, R.STORED_DAY_COUNTERS_SQL),
     (store.stored_minute_counters, R.STORED_MINUTE_COUNTERS_SQL),
+    (store.counter_drift, R.COUNTER_DRIFT_SQL),
+    (facts.reject_rate_by_hour, R.REJECT_RATE_BY_HOUR_SQL),
 ]
 
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from topuplens.operators import rankings, reports
+from topuplens.operators import quality, rankings, reports
 from topuplens.operators.validation import FACT_COLUMNS, classify, facts_of, rejects_of
 from topuplens.operators.validation import reject_summary as _summary
-from topuplens.plans.inputs import log_payloads, province_map
+from topuplens.plans.inputs import log_payloads, log_topic, province_map
 from topuplens.settings import MESSAGE_KEY
 from topuplens.sources.topic import once_per_key
 
@@ -38,6 +39,22 @@ def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
     return rejects_of(classified(spark, folder))
 
 
+def reject_rate_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages read, facts and quarantined messages per hour of arrival on the topic.
+
+    Arrival time is when the topic took the message, so a burst of bad input
+    shows in the hour it came in, whatever request time it claims.
+    """
+    arrived = log_topic(spark, folder).select(
+        *MESSAGE_KEY, F.date_trunc("hour", "ingest_ts").alias("arrival_hour"), "value"
+    )
+    key = (*MESSAGE_KEY, "arrival_hour")
+    messages = once_per_key(arrived.select(*key), key)
+    judged = classify(arrived, province_map(spark, folder), key=key, dedupe=False)
+    verdicts = once_per_key(judged.select(*key, "reject_reason"), key)
+    return quality.arrival_quality(messages, verdicts)
+
+
 def strict_facts(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table, failing the job on the first message that cannot become a fact."""
     return facts_of(classified(spark, folder, on_error="fail"))

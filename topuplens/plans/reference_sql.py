@@ -262,3 +262,52 @@ STORED_MINUTE_COUNTERS_SQL = (
     "coalesce(CAST(trunc(TRY_CAST(store_value AS DECIMAL(38,10))) AS BIGINT), 0) AS orders "
     "FROM counter_store WHERE regexp_full_match(store_key, '[0-9]{12}') AND hash_field IS NULL"
 )
+
+COUNTER_DRIFT_SQL = (
+    _FACTS
+    + ", "
+    + _DAY_FIELDS
+    + """, stored AS (
+    SELECT store_key AS day,
+        coalesce(CAST(trunc(max(CASE WHEN hash_field = 'count' THEN v END)) AS BIGINT), 0) AS orders,
+        coalesce(round(max(CASE WHEN hash_field = 'money' THEN v END), 2), 0) AS amount,
+        coalesce(CAST(trunc(max(CASE WHEN hash_field = 'success' THEN v END)) AS BIGINT), 0) AS successes,
+        coalesce(CAST(trunc(max(CASE WHEN hash_field = 'time' THEN v END)) AS BIGINT), 0) AS duration_ms
+    FROM day_fields GROUP BY store_key
+),
+logged AS (
+    SELECT day, count(*) AS orders, sum(amount) AS amount, sum(success) AS successes,
+        sum(duration_ms) AS duration_ms
+    FROM facts GROUP BY day
+)
+SELECT coalesce(s.day, l.day) AS day,
+    coalesce(s.orders, 0) AS stored_orders, coalesce(l.orders, 0) AS log_orders,
+    coalesce(s.amount, 0) AS stored_amount, coalesce(l.amount, 0) AS log_amount,
+    coalesce(s.successes, 0) AS stored_successes, coalesce(l.successes, 0) AS log_successes,
+    coalesce(s.duration_ms, 0) AS stored_duration_ms, coalesce(l.duration_ms, 0) AS log_duration_ms,
+    coalesce(s.orders, 0) = coalesce(l.orders, 0) AND coalesce(s.amount, 0) = coalesce(l.amount, 0)
+        AND coalesce(s.successes, 0) = coalesce(l.successes, 0)
+        AND coalesce(s.duration_ms, 0) = coalesce(l.duration_ms, 0) AS matches
+FROM stored s FULL JOIN logged l ON s.day = l.day
+"""
+)
+
+REJECT_RATE_BY_HOUR_SQL = (
+    _FACTS
+    + """, arrivals AS (
+    SELECT DISTINCT topic, partition_id, msg_offset, date_trunc('hour', ingest_ts) AS arrival_hour
+    FROM log_messages WHERE topic = 'recharge-log'
+),
+per_hour AS (
+    SELECT a.arrival_hour, count(*) AS messages,
+        count(*) FILTER (WHERE j.msg_offset IS NOT NULL AND j.reject_reason IS NULL) AS facts,
+        count(*) FILTER (WHERE j.reject_reason IS NOT NULL) AS rejected
+    FROM arrivals a LEFT JOIN judged j
+        ON a.topic = j.topic AND a.partition_id = j.partition_id AND a.msg_offset = j.msg_offset
+    GROUP BY a.arrival_hour
+)
+SELECT arrival_hour, messages, facts, rejected,
+    ((200 * rejected + messages) // (2 * messages)) / 100.0 AS reject_share
+FROM per_hour
+"""
+)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from topuplens.plans import facts
 from topuplens.sinks import counters as C
 from topuplens.sources.tables import read_table
 
@@ -21,3 +22,13 @@ def stored_day_counters(spark: SparkSession, folder: str) -> DataFrame:
 def stored_minute_counters(spark: SparkSession, folder: str) -> DataFrame:
     """Order count per stored minute."""
     return C.stored_minute_counts(read_table(spark, folder, "counter_store"))
+
+
+def counter_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the stored day counters beside the daily overview recomputed from the log.
+
+    Days where ``matches`` is false are days the store and the log disagree on:
+    a batch written twice by a sink that adds, or facts the store never saw.
+    """
+    stored = C.stored_day_totals(read_table(spark, folder, "counter_store"))
+    return C.drift(stored, facts.daily_overview(spark, folder))

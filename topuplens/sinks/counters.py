@@ -113,3 +113,24 @@ def updated_store(store: DataFrame, day_totals: DataFrame | None = None, minute_
     for p in parts:
         out = out.unionByName(p)
     return out
+
+
+def drift(stored: DataFrame, computed: DataFrame) -> DataFrame:
+    """Stored day totals beside totals computed from the log, one row per day in either.
+
+    A day absent on one side reads as 0 there; ``matches`` is true when all
+    four measures agree.
+    """
+    s, c = stored.alias("s"), computed.alias("c")
+    joined = s.join(c, F.col("s.day") == F.col("c.day"), "full")
+    cols = [F.coalesce(F.col("s.day"), F.col("c.day")).alias("day")]
+    same = []
+    for name, kind in (("orders", "bigint"), ("amount", "decimal(28,2)"), ("successes", "bigint"), ("duration_ms", "bigint")):
+        stored_v = F.coalesce(F.col(f"s.{name}"), F.lit(0)).cast(kind)
+        log_v = F.coalesce(F.col(f"c.{name}"), F.lit(0)).cast(kind)
+        cols += [stored_v.alias(f"stored_{name}"), log_v.alias(f"log_{name}")]
+        same.append(stored_v == log_v)
+    matches = same[0]
+    for m in same[1:]:
+        matches = matches & m
+    return joined.select(*cols, matches.alias("matches"))
