@@ -58,8 +58,10 @@ def test_running_reports_end_at_batch_reports(spark, folder):
 def test_service_counters_equal_batch_counter_sink(spark, folder):
     from topuplens.plans import sinks
 
-    got = streams.stream_all_reports(spark, folder, cap=SERVICE_CAP)
-    assert rows(got) == rows(sinks.sink_daily_counters(spark, folder))
+    want = rows(sinks.sink_daily_counters(spark, folder))
+    assert rows(streams.stream_all_reports(spark, folder, cap=SERVICE_CAP)) == want
+    # Snapshots every second batch: batches then read a snapshot plus later rows.
+    assert rows(streams.stream_all_reports(spark, folder, cap=SERVICE_CAP, snapshot_every=2)) == want
 
 
 def test_source_and_positions(spark, folder):

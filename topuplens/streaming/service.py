@@ -12,6 +12,13 @@ rolled up from that cube. Per micro-batch the service then
   replayed batch writes the same values again;
 * records the positions the batch reached, after all of its output.
 
+The counter tables are change logs of absolute values. Every
+``snapshot_every`` batches the latest value per key is also written as a
+snapshot, and a batch reads the newest snapshot older than itself plus the
+rows written since, so the work per batch does not grow with the age of the
+stream. Snapshot positions depend only on batch ids, so a replayed batch reads
+exactly what its first delivery read.
+
 Spark's checkpoint records each batch's offsets and commits them only after
 this function returns, so a restart resumes after the last finished batch.
 """
@@ -40,16 +47,52 @@ class ServiceTables:
         return f"{self.root}/{name}"
 
 
-def _latest_before(spark: SparkSession, path: str, keys, batch_id: int) -> DataFrame | None:
+# Batches between two snapshots of a counter change log.
+SNAPSHOT_EVERY = 100
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        log = spark.read.parquet(path)
+        return spark.read.parquet(path)
     except Exception:
         return None
-    return latest_per_key(log.where(F.col("batch_id") < batch_id), keys)
 
 
-def all_reports_writer(spark: SparkSession, dimension: DataFrame, tables: ServiceTables, store: DataFrame):
+def _snapshot_before(batch_id: int, every: int) -> int:
+    """Batch id of the newest snapshot a batch may read: a multiple of ``every`` below it."""
+    return ((batch_id - 1) // every) * every
+
+
+def _latest_upto(spark: SparkSession, path: str, keys, upto: int, snapshot: int) -> DataFrame | None:
+    """Latest value per key over batches up to ``upto``, starting from the snapshot taken at ``snapshot``."""
+    log = _read_or_none(spark, path)
+    if log is None:
+        return None
+    base = _read_or_none(spark, f"{path}_snapshots/batch_id={snapshot}") if snapshot >= 0 else None
+    if base is None:
+        return latest_per_key(log.where(F.col("batch_id") <= upto), keys)
+    later = log.where((F.col("batch_id") > snapshot) & (F.col("batch_id") <= upto))
+    seeded = base.withColumn("batch_id", F.lit(snapshot).cast("bigint")).unionByName(later)
+    return latest_per_key(seeded, keys)
+
+
+def _take_snapshot(spark: SparkSession, path: str, keys, batch_id: int, every: int) -> None:
+    """Write the latest value per key as of ``batch_id`` (a multiple of ``every``)."""
+    latest = _latest_upto(spark, path, keys, batch_id, _snapshot_before(batch_id, every))
+    if latest is not None:
+        append_batch(latest, f"{path}_snapshots", batch_id)
+
+
+def all_reports_writer(
+    spark: SparkSession,
+    dimension: DataFrame,
+    tables: ServiceTables,
+    store: DataFrame,
+    snapshot_every: int = SNAPSHOT_EVERY,
+):
     """The ``foreachBatch`` function of the service."""
+    if snapshot_every < 1:
+        raise ValueError("snapshot_every must be at least 1")
     seed_days = C.stored_day_totals(store)
     seed_minutes = C.stored_minute_counts(store)
 
@@ -71,8 +114,9 @@ def all_reports_writer(spark: SparkSession, dimension: DataFrame, tables: Servic
         append_batch(next_positions(batch), tables.positions, batch_id)
 
     def _add_counters(spark, daily, minutes, batch_id):
-        prev_days = _latest_before(spark, tables.day_counters, ["day"], batch_id)
-        prev_minutes = _latest_before(spark, tables.minute_counters, ["minute"], batch_id)
+        snapshot = _snapshot_before(batch_id, snapshot_every)
+        prev_days = _latest_upto(spark, tables.day_counters, ["day"], batch_id - 1, snapshot)
+        prev_minutes = _latest_upto(spark, tables.minute_counters, ["minute"], batch_id - 1, snapshot)
         base_days = seed_days if prev_days is None else _overlay(seed_days, prev_days, "day")
         base_minutes = seed_minutes if prev_minutes is None else _overlay(seed_minutes, prev_minutes, "minute")
         days = daily.select("day").distinct()
@@ -81,6 +125,9 @@ def all_reports_writer(spark: SparkSession, dimension: DataFrame, tables: Servic
         new_minutes = C.add_minute_counts(base_minutes.join(minute_keys, "minute", "left_semi"), minutes)
         append_batch(new_days, tables.day_counters, batch_id)
         append_batch(new_minutes, tables.minute_counters, batch_id)
+        if batch_id % snapshot_every == 0:
+            _take_snapshot(spark, tables.day_counters, ["day"], batch_id, snapshot_every)
+            _take_snapshot(spark, tables.minute_counters, ["minute"], batch_id, snapshot_every)
 
     return write
 
@@ -107,10 +154,12 @@ def start_service(
     output_root: str,
     checkpoint: str,
     trigger_interval: str | None = "6 seconds",
+    snapshot_every: int = SNAPSHOT_EVERY,
 ):
     """Start the service's streaming query; returns the running query."""
     tables = ServiceTables(output_root)
-    writer = messages.writeStream.foreachBatch(all_reports_writer(spark, dimension, tables, store)).option(
+    write = all_reports_writer(spark, dimension, tables, store, snapshot_every)
+    writer = messages.writeStream.foreachBatch(write).option(
         "checkpointLocation", checkpoint
     )
     if trigger_interval:
