@@ -162,3 +162,21 @@ def test_hourly_failure_rate_rounds_half_up(spark):
     df = spark.createDataFrame(facts, "hour string, province string, success int")
     got = sorted(tuple(r) for r in hourly_failure_rate(df).collect())
     assert got == [("2026030100", "P", 8, 1, 0.13), ("2026030101", "P", 1, 0, 0.0)]
+
+
+def test_dimension_text_file_reads_like_the_line_table(spark, tmp_path):
+    from topuplens.sources.dimension import read_dimension_text
+
+    # Made-up province lines: a repeated code, a blank line, a trailing space, CRLF endings.
+    lines = ["10 Alpha", "11 Beta ", "", "10 Gamma extra", "12 Délta"]
+    path = tmp_path / "provinces.txt"
+    path.write_bytes(("\r\n".join(lines) + "\r\n").encode("utf-8"))
+    from_file = read_dimension_text(spark, str(path))
+    numbered = [(i + 1, line) for i, line in enumerate(lines)]
+    from_table = spark.createDataFrame(numbered, "line_no bigint, line string")
+    assert sorted(tuple(r) for r in from_file.where("line != ''").collect()) == sorted(
+        t for t in numbered if t[1]
+    )
+    want = sorted(tuple(r) for r in last_wins(from_table).collect())
+    assert sorted(tuple(r) for r in last_wins(from_file).collect()) == want
+    assert want == [("10", "Gamma"), ("11", "Beta"), ("12", "Délta")]
