@@ -180,3 +180,23 @@ def test_dimension_text_file_reads_like_the_line_table(spark, tmp_path):
     want = sorted(tuple(r) for r in last_wins(from_table).collect())
     assert sorted(tuple(r) for r in last_wins(from_file).collect()) == want
     assert want == [("10", "Gamma"), ("11", "Beta"), ("12", "Délta")]
+
+
+@pytest.mark.parametrize("row_limit,byte_limit,broadcast", [(10, 10_000, True), (2, 10_000, False), (10, 8, False)])
+def test_province_lookup_broadcasts_only_a_measured_small_map(spark, capsys, row_limit, byte_limit, broadcast):
+    from topuplens.operators.lookup import province_lookup
+
+    dim = spark.createDataFrame([("1", "Alpha"), ("2", "Beta"), ("3", "Gamma")], "province_code string, province string")
+    rows = spark.createDataFrame([("1",), ("3",), ("9",), (None,), ("1",)], "province_code string")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = province_lookup(rows, dim, row_limit=row_limit, byte_limit=byte_limit)
+        capsys.readouterr()
+        joined.explain()
+        plan = capsys.readouterr().out
+        got = sorted((r.province_code or "", r.province or "") for r in joined.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert ("Broadcast" in plan) == broadcast
+    assert got == [("", ""), ("1", "Alpha"), ("1", "Alpha"), ("3", "Gamma"), ("9", "")]
