@@ -41,6 +41,7 @@ JOBS = [
     (store.stored_minute_counters, R.STORED_MINUTE_COUNTERS_SQL),
     (store.counter_drift, R.COUNTER_DRIFT_SQL),
     (facts.reject_rate_by_hour, R.REJECT_RATE_BY_HOUR_SQL),
+    (facts.province_hourly_amount, R.PROVINCE_HOURLY_AMOUNT_SQL),
 ]
 
 

@@ -85,6 +85,13 @@ def hourly_province_failures(facts: DataFrame) -> DataFrame:
     return counts.select("hour", "province", _failures(F.col("orders"), F.col("successes")).alias("failures"))
 
 
+def province_hourly_amount(facts: DataFrame) -> DataFrame:
+    """Orders and successful amount per (hour, province): the hourly totals split by province."""
+    return facts.groupBy("hour", "province").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("amount")
+    )
+
+
 def hourly_failure_rate(facts: DataFrame, scale: int = 2) -> DataFrame:
     """Orders, failures and the failure share per (hour, province).
 

@@ -91,6 +91,10 @@ def province_success_rate(spark: SparkSession, folder: str) -> DataFrame:
     return reports.province_success_rate(_facts(spark, folder, "province", "success"))
 
 
+def province_hourly_amount(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.province_hourly_amount(_facts(spark, folder, "hour", "province", "amount"))
+
+
 def hourly_failure_rate(spark: SparkSession, folder: str) -> DataFrame:
     return reports.hourly_failure_rate(_facts(spark, folder, "hour", "province", "success"))
 

@@ -311,3 +311,7 @@ SELECT arrival_hour, messages, facts, rejected,
 FROM per_hour
 """
 )
+
+PROVINCE_HOURLY_AMOUNT_SQL = (
+    _FACTS + "SELECT hour, province, count(*) AS orders, sum(amount) AS amount FROM facts GROUP BY hour, province"
+)
