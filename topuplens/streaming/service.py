@@ -25,6 +25,7 @@ this function returns, so a restart resumes after the last finished batch.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,11 +52,22 @@ class ServiceTables:
 SNAPSHOT_EVERY = 100
 
 
+# Errors that mean a table has not been written yet, rather than that reading it failed.
+_NOT_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written there yet.
+
+    Any other failure is raised, so the batch fails and is retried instead of
+    computing totals from an incomplete history.
+    """
     try:
         return spark.read.parquet(path)
-    except Exception:
-        return None
+    except AnalysisException as e:
+        if e.getCondition() in _NOT_WRITTEN:
+            return None
+        raise
 
 
 def _snapshot_before(batch_id: int, every: int) -> int:
