@@ -30,7 +30,7 @@ BLOCK_CHARS = 100_000
 # Target weights follow each source's length to this power, which lifts small sources.
 FLATTEN = 0.7
 # Documents per shelf: the part of a source whose lengths one task adds up.
-SHELF_ROWS = 50_000
+SHELF_ROWS = 5_000
 
 
 def quotas(weights: Mapping[str | None, float], period: int = PERIOD) -> dict[str | None, int]:
