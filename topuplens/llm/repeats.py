@@ -35,9 +35,9 @@ LENGTH = 200
 GRAM = 64
 # Bytes of a text looked at together, and bytes in a shard that is sorted by itself.
 STRETCH = 1 << 22
-SHARD = 1 << 18
-# Shards merged together, which bounds a task's memory.
-MERGED = 8
+SHARD = 1 << 16
+# Shards merged together, about as much as a core's cache holds.
+MERGED = 4
 # Different texts of one hash that one task compares.
 TOGETHER = 2000
 
@@ -99,7 +99,7 @@ def transform(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         after = np.zeros(n, dtype=np.int64)
         after[:-step] = rank[step:] + 1
         both = rank * (n + 258 + len(texts)) + after
-        rows = np.argsort(both, kind="stable")
+        rows = np.argsort(both)
         ordered = both[rows]
         rank = np.empty(n, dtype=np.int64)
         rank[rows] = np.concatenate([[0], np.cumsum(ordered[1:] != ordered[:-1])])
