@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from topuplens.functions.compact_time import duration_ms, parse_compact, parse_compact_prefix
-from topuplens.functions.jsonfields import is_malformed, parse_record
+from topuplens.functions.jsonfields import field, is_malformed, parse_record
 from topuplens.functions.money import fee_amount, success_flag, successful_amount
 from topuplens.functions.rates import rate_text, rounded_rate
 from topuplens.sources.dimension import last_wins, split_lines
@@ -21,10 +21,26 @@ def test_json_fields_keep_number_text_and_null(spark):
         ('{"ServiceName":"b"}',),
     ]
     df = spark.createDataFrame(rows, "value string").select(parse_record(F.col("value")).alias("r"))
-    got = [(r.r.serviceName, r.r.chargefee, r.r.provinceCode) for r in df.collect()]
+    got = [(r.serviceName, r.chargefee, r.provinceCode) for (r,) in (row.r for row in df.collect())]
     assert got == [("a", "1000", None), ("a", "1000", None), (None, None, "173"), (None, None, None)]
 
 
+@pytest.mark.parametrize("number", ["12345678.50", "20.50", "0", "-3.10", "1e3", "123456789012345678901.5"])
+def test_bare_numbers_keep_their_digits(spark, number):
+    df = spark.createDataFrame([(f'{{"retMsg":"\\"chargefee\\":7,","chargefee" : {number} }}',)], "value string")
+    assert df.select(field(parse_record(F.col("value")), "chargefee")).first()[0] == number
+
+
+def test_large_bare_fee_is_an_amount(spark):
+    df = spark.createDataFrame([("12345678.50",), ("1e3",), ("100\n",), ("20.505",)], "fee string")
+    assert [str(r[0]) for r in df.select(fee_amount(F.col("fee"))).collect()] == ["12345678.50", "None", "None", "20.51"]
+
+
+def test_compact_time_takes_exactly_17_characters(spark):
+    df = spark.createDataFrame([("20260301000000123",), ("20260301000000123\n",)], "t string")
+    assert [r[0] is None for r in df.select(parse_compact(F.col("t"))).collect()] == [False, True]
+
+
 @pytest.mark.parametrize(
     "value,malformed",
     [
@@ -36,6 +52,11 @@ def test_json_fields_keep_number_text_and_null(spark):
         ("null", True),
         ('[{"serviceName":"x"}]', True),
         ("not json", True),
+        ("{'serviceName':'x'}", True),
+        ('{"chargefee":NaN}', True),
+        ('{"serviceName":"x"} and more', True),
+        ('{"serviceName":"x"},{"serviceName":"y"}', True),
+        ("1", True),
         (None, True),
     ],
 )
@@ -182,21 +203,10 @@ def test_dimension_text_file_reads_like_the_line_table(spark, tmp_path):
     assert want == [("10", "Gamma"), ("11", "Beta"), ("12", "Délta")]
 
 
-@pytest.mark.parametrize("row_limit,byte_limit,broadcast", [(10, 10_000, True), (2, 10_000, False), (10, 8, False)])
-def test_province_lookup_broadcasts_only_a_measured_small_map(spark, capsys, row_limit, byte_limit, broadcast):
+def test_province_lookup_keeps_every_row(spark):
     from topuplens.operators.lookup import province_lookup
 
     dim = spark.createDataFrame([("1", "Alpha"), ("2", "Beta"), ("3", "Gamma")], "province_code string, province string")
     rows = spark.createDataFrame([("1",), ("3",), ("9",), (None,), ("1",)], "province_code string")
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        joined = province_lookup(rows, dim, row_limit=row_limit, byte_limit=byte_limit)
-        capsys.readouterr()
-        joined.explain()
-        plan = capsys.readouterr().out
-        got = sorted((r.province_code or "", r.province or "") for r in joined.collect())
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-    assert ("Broadcast" in plan) == broadcast
+    got = sorted((r.province_code or "", r.province or "") for r in province_lookup(rows, dim).collect())
     assert got == [("", ""), ("1", "Alpha"), ("1", "Alpha"), ("3", "Gamma"), ("9", "")]

@@ -18,7 +18,7 @@ def parse_compact(text: Column) -> Column:
     """Exactly 17 digits read as a UTC timestamp with milliseconds, else null."""
     dotted = F.concat(F.substring(text, 1, 14), F.lit("."), F.substring(text, 15, 3))
     return F.when(
-        text.rlike(r"^[0-9]{17}$"),
+        text.rlike(r"^[0-9]{17}\z"),
         F.try_to_timestamp(dotted, F.lit(DOTTED_PATTERN)),
     )
 

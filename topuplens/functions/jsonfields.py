@@ -4,12 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from topuplens.settings import LOG_FIELDS
 
-CORRUPT_FIELD = "_corrupt_record"
-
 # Output names of the parsed fields, in the order of LOG_FIELDS.
 SNAKE_NAMES = {
     "serviceName": "service_name",
@@ -21,38 +18,36 @@ SNAKE_NAMES = {
 }
 
 
-def record_schema() -> T.StructType:
-    """Every field as text, plus the raw line when the parser gives up.
+RECORDS_DDL = "array<struct<" + ",".join(f"{name}:string" for name in LOG_FIELDS) + ">>"
 
-    Reading a number into a string field keeps its literal digits, and JSON
-    null reads as a missing field.
-    """
-    fields = [T.StructField(name, T.StringType()) for name in LOG_FIELDS]
-    fields.append(T.StructField(CORRUPT_FIELD, T.StringType()))
-    return T.StructType(fields)
+# A bare number, by the JSON grammar, as the value of one of the fields.
+_BARE_NUMBER = (
+    r'("(?:' + "|".join(LOG_FIELDS) + r')"[ \t\r\n]*:[ \t\r\n]*)'
+    r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=[ \t\r\n]*[,}])"
+)
 
 
 def parse_record(value: Column) -> Column:
-    """Parse one JSON text into a struct of the six fields.
+    """Parse one JSON text into an array that holds the six fields as text, or no such record.
 
-    The struct is null for null, empty and blank input, and carries the
-    input in ``_corrupt_record`` when it is not a JSON object.
+    The parser would rewrite a large or fractional number, so bare numbers are quoted first
+    and keep their literal digits. The text is read as the content of an array: anything
+    before or after the object then shows as a failed parse or a second element. JSON null
+    reads as a missing field.
     """
-    return F.from_json(
-        value,
-        record_schema(),
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD},
-    )
+    quoted = F.regexp_replace(value, _BARE_NUMBER, '$1"$2"')
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), RECORDS_DDL, strict)
 
 
 def is_malformed(record: Column) -> Column:
-    """True when the value was null, not JSON, or not a JSON object."""
-    return record.isNull() | record[CORRUPT_FIELD].isNotNull()
+    """True when the value was null, not JSON, or not a single JSON object."""
+    return F.coalesce(F.size(record) != 1, F.lit(True)) | F.get(record, F.lit(0)).isNull()
 
 
 def field(record: Column, name: str) -> Column:
     """One field of a parsed record; null when the record is malformed."""
-    return F.when(~is_malformed(record), record[name])
+    return F.when(~is_malformed(record), F.get(record, F.lit(0))[name])
 
 
 def is_notification(service_name: Column, service: str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 MONEY_TYPE = "decimal(18,2)"
 
 # A plain decimal number: optional sign, digits, then optionally a point and digits.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def is_plain_decimal(text: Column) -> Column:

@@ -1,8 +1,7 @@
 """Attaching province names by code.
 
-The dimension is joined with a broadcast hash join when its size is checked to
-be small; otherwise a shuffled join is used and adaptive execution splits the
-hot codes (one code can carry a tenth of all traffic).
+Spark picks the join from the dimension's measured size: a broadcast while it is small, and
+otherwise a shuffled join, in which adaptive execution splits the hot codes.
 """
 
 from __future__ import annotations
@@ -10,35 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension sent whole to every task: rows, and bytes of its values.
-BROADCAST_ROW_LIMIT = 1_000_000
-BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
-
-
-def checked_broadcast(
-    dimension: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT, byte_limit: int = BROADCAST_BYTE_LIMIT
-) -> DataFrame:
-    """The dimension marked for broadcast when it has at most ``row_limit`` rows
-    and its values, as text, take at most ``byte_limit`` bytes.
-
-    One job over at most ``row_limit + 1`` rows measures both, so the check
-    stays cheap however large the dimension turns out to be.
-    """
-    width = sum(F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in dimension.columns)
-    probe = dimension.limit(row_limit + 1).agg(
-        F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(width), F.lit(0)).alias("bytes")
-    )
-    measured = probe.first()
-    small = measured["rows"] <= row_limit and measured["bytes"] <= byte_limit
-    return F.broadcast(dimension) if small else dimension
-
-
 def province_lookup(
     df: DataFrame,
     dimension: DataFrame,
     code: str = "province_code",
-    row_limit: int = BROADCAST_ROW_LIMIT,
-    byte_limit: int = BROADCAST_BYTE_LIMIT,
 ) -> DataFrame:
     """Add ``province`` to every row; null when the code is missing or unknown.
 
@@ -48,5 +22,5 @@ def province_lookup(
     dim = dimension.select(
         F.col("province_code").alias("_dim_code"), F.col("province").alias("province")
     )
-    joined = df.join(checked_broadcast(dim, row_limit, byte_limit), F.col(code) == F.col("_dim_code"), "left")
+    joined = df.join(dim, F.col(code) == F.col("_dim_code"), "left")
     return joined.drop("_dim_code")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topuplens.functions.jsonfields import CORRUPT_FIELD, parse_record
+from topuplens.functions.jsonfields import field, is_malformed, parse_record
 from topuplens.operators import reports
 from topuplens.operators.validation import classify, facts_of, rejects_of
 from topuplens.plans.inputs import province_map
@@ -81,10 +81,10 @@ def file_reports_batch(spark: SparkSession, folder: str, output: str | None = No
 
 def log_preview(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The first ``n`` records of the log files by requestId (records without one last)."""
-    rec = parse_record(F.col("value"))
-    parsed = file_records(spark, folder).withColumn("_r", rec)
-    objects = parsed.where(F.col("_r").isNotNull() & F.col(f"_r.{CORRUPT_FIELD}").isNull())
-    shown = objects.select(*KEY, *[F.col(f"_r.{f}").alias(f) for f in LOG_FIELDS])
+    record = F.col("_r")
+    parsed = file_records(spark, folder).withColumn("_r", parse_record(F.col("value")))
+    objects = parsed.where(~is_malformed(record))
+    shown = objects.select(*KEY, *[field(record, f).alias(f) for f in LOG_FIELDS])
     return shown.orderBy(F.col("requestId").asc_nulls_last(), "file_name", "line_no").limit(n)
 
 
