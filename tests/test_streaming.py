@@ -29,16 +29,17 @@ def folder():
     return data_folder(FOLDER)
 
 
-SERVICE_CAP = 600
+# Messages per file, and so per micro-batch, where a test needs several batches.
+SMALL_FILES = 600
 
 
 def test_hourly_stream_equals_batch(spark, folder):
     assert rows(streams.hourly_report_stream(spark, folder)) == rows(facts.hourly_totals(spark, folder))
-    assert rows(streams.hourly_report_stream(spark, folder, cap=SERVICE_CAP)) == rows(facts.hourly_totals(spark, folder))
+    assert rows(streams.hourly_report_stream(spark, folder, records_per_file=SMALL_FILES)) == rows(facts.hourly_totals(spark, folder))
 
 
 def test_batch_deltas_laws(spark, folder):
-    deltas = streams.stream_batch_deltas(spark, folder, cap=SERVICE_CAP)
+    deltas = streams.stream_batch_deltas(spark, folder, records_per_file=SMALL_FILES)
     assert deltas.groupBy("batch_id", "hour").count().where("count > 1").count() == 0
     assert deltas.select("batch_id").distinct().count() > 1
     summed = summed_deltas(deltas, ["hour"], ["orders", "amount"])
@@ -46,22 +47,22 @@ def test_batch_deltas_laws(spark, folder):
 
 
 def test_running_reports_end_at_batch_reports(spark, folder):
-    cap = SERVICE_CAP
-    assert rows(streams.stream_running_totals(spark, folder, cap)) == rows(facts.daily_overview(spark, folder))
-    assert rows(streams.stream_minute_trend(spark, folder, cap)) == rows(facts.minute_orders(spark, folder))
-    assert rows(streams.stream_late_events(spark, folder, cap)) == rows(facts.hourly_totals(spark, folder))
-    assert rows(streams.stream_province_failures(spark, folder, cap)) == rows(facts.hourly_province_failures(spark, folder))
-    assert rows(streams.stream_province_rate(spark, folder, cap)) == rows(facts.province_success_rate(spark, folder))
-    assert rows(streams.stream_top_provinces(spark, folder, cap)) == rows(facts.top_provinces_by_orders(spark, folder))
+    size = SMALL_FILES
+    assert rows(streams.stream_running_totals(spark, folder, size)) == rows(facts.daily_overview(spark, folder))
+    assert rows(streams.stream_minute_trend(spark, folder, size)) == rows(facts.minute_orders(spark, folder))
+    assert rows(streams.stream_late_events(spark, folder, size)) == rows(facts.hourly_totals(spark, folder))
+    assert rows(streams.stream_province_failures(spark, folder, size)) == rows(facts.hourly_province_failures(spark, folder))
+    assert rows(streams.stream_province_rate(spark, folder, size)) == rows(facts.province_success_rate(spark, folder))
+    assert rows(streams.stream_top_provinces(spark, folder, size)) == rows(facts.top_provinces_by_orders(spark, folder))
 
 
 def test_service_counters_equal_batch_counter_sink(spark, folder):
     from topuplens.plans import sinks
 
     want = rows(sinks.sink_daily_counters(spark, folder))
-    assert rows(streams.stream_all_reports(spark, folder, cap=SERVICE_CAP)) == want
+    assert rows(streams.stream_all_reports(spark, folder, records_per_file=SMALL_FILES)) == want
     # Snapshots every second batch: batches then read a snapshot plus later rows.
-    assert rows(streams.stream_all_reports(spark, folder, cap=SERVICE_CAP, snapshot_every=2)) == want
+    assert rows(streams.stream_all_reports(spark, folder, records_per_file=SMALL_FILES, snapshot_every=2)) == want
 
 
 def test_source_and_positions(spark, folder):
@@ -69,7 +70,7 @@ def test_source_and_positions(spark, folder):
     dump = read_table(spark, folder, "log_messages").where("topic = 'recharge-log'")
     assert got.count() == dump.select("topic", "partition_id", "msg_offset").distinct().count()
     want = dump.groupBy("topic", "partition_id").agg((F.max("msg_offset") + 1).alias("next_offset"))
-    assert rows(streams.stream_positions(spark, folder, cap=SERVICE_CAP)) == rows(want)
+    assert rows(streams.stream_positions(spark, folder, records_per_file=SMALL_FILES)) == rows(want)
 
 
 def test_bounded_intake_laws(spark, folder):
