@@ -42,6 +42,9 @@ JOBS = [
     (store.counter_drift, R.COUNTER_DRIFT_SQL),
     (facts.reject_rate_by_hour, R.REJECT_RATE_BY_HOUR_SQL),
     (facts.province_hourly_amount, R.PROVINCE_HOURLY_AMOUNT_SQL),
+    (facts.double_counted_recharges, R.DOUBLE_COUNTED_RECHARGES_SQL),
+    (facts.handling_time_percentiles, R.HANDLING_TIME_PERCENTILES_SQL),
+    (facts.province_outages, R.PROVINCE_OUTAGES_SQL),
 ]
 
 

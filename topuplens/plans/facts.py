@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topuplens.operators import quality, rankings, reports
+from topuplens.operators import audits, quality, rankings, reports
 from topuplens.operators.validation import FACT_COLUMNS, classify, facts_of, rejects_of
 from topuplens.operators.validation import reject_summary as _summary
 from topuplens.plans.inputs import log_payloads, log_topic, province_map
 from topuplens.settings import MESSAGE_KEY
+from topuplens.sources.tables import read_table
 from topuplens.sources.topic import once_per_key
 
 
@@ -128,3 +129,27 @@ def first_provinces_by_name(spark: SparkSession, folder: str) -> DataFrame:
 
 def lowest_success_provinces(spark: SparkSession, folder: str) -> DataFrame:
     return rankings.lowest_success_provinces(province_success_rate(spark, folder))
+
+
+def double_counted_recharges(spark: SparkSession, folder: str) -> DataFrame:
+    """Recharges notified more than once, and the amount that the reports count too much."""
+    return audits.double_counted(_facts(spark, folder, "request_id", "day", "success", "amount"))
+
+
+def handling_time_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Typical and slowest handling times per day and province."""
+    return audits.handling_times(_facts(spark, folder, "day", "province", "duration_ms"))
+
+
+def province_outages(spark: SparkSession, folder: str, least: int = 3) -> DataFrame:
+    """Stretches of time in which every recharge of a province failed."""
+    return audits.outages(_facts(spark, folder, "province", "day", "request_ts", "success"), least)
+
+
+def late_data_report(spark: SparkSession, folder: str, allowed_ms: int = 3_600_000) -> DataFrame:
+    """What the hourly report would lose to a watermark, and the lateness each hour needs."""
+    key = (*MESSAGE_KEY, "ingest_ts")
+    judged = classify(log_topic(spark, folder).select(*key, "value"), province_map(spark, folder), key=key, dedupe=False)
+    facts = once_per_key(facts_of(judged, key).select(*key, "hour", "amount"), key)
+    sends = read_table(spark, folder, "message_sends").select(*MESSAGE_KEY, "produced_ts")
+    return audits.late_data(facts.join(sends, list(MESSAGE_KEY), "left"), allowed_ms)

@@ -315,3 +315,29 @@ FROM per_hour
 PROVINCE_HOURLY_AMOUNT_SQL = (
     _FACTS + "SELECT hour, province, count(*) AS orders, sum(amount) AS amount FROM facts GROUP BY hour, province"
 )
+
+DOUBLE_COUNTED_RECHARGES_SQL = (
+    _FACTS
+    + """SELECT request_id, day, count(*) AS notifications, sum(success) AS successes,
+    sum(amount) AS reported_amount, sum(amount) - max(amount) AS overstated_amount
+FROM facts GROUP BY request_id, day HAVING count(*) > 1"""
+)
+
+HANDLING_TIME_PERCENTILES_SQL = (
+    _FACTS
+    + """SELECT day, province, count(*) AS orders, quantile_disc(duration_ms, 0.5) AS p50_ms,
+    quantile_disc(duration_ms, 0.95) AS p95_ms, quantile_disc(duration_ms, 0.99) AS p99_ms, max(duration_ms) AS max_ms
+FROM facts GROUP BY day, province"""
+)
+
+PROVINCE_OUTAGES_SQL = (
+    _FACTS
+    + """, ended AS (
+    SELECT f.province, f.request_ts,
+        (SELECT min(s.request_ts) FROM facts s
+         WHERE s.province = f.province AND s.success = 1 AND s.request_ts > f.request_ts) AS ended_at
+    FROM facts f WHERE f.success = 0
+)
+SELECT province, min(request_ts) AS started_at, ended_at, count(*) AS failures
+FROM ended GROUP BY province, ended_at HAVING count(*) >= 3"""
+)
