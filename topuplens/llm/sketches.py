@@ -104,7 +104,8 @@ def merge_sketches(sketches: DataFrame, keys: Sequence[str], column: str = "fing
             for row_key, group in b.assign(k=[tuple(k.values()) for k in b["key"]]).groupby("k", dropna=False, sort=False):
                 held[row_key] = merged([held.get(row_key, ""), *group["sketch"]], size)
         names = [k.split(".")[-1] for k in keys]
-        yield pd.DataFrame({"key": [dict(zip(names, k)) for k in held], "sketch": list(held.values())})
+        if held:
+            yield pd.DataFrame({"key": [dict(zip(names, k)) for k in held], "sketch": list(held.values())})
 
     @F.pandas_udf("string")
     def together(s: pd.Series) -> str:
