@@ -15,7 +15,7 @@ from __future__ import annotations
 import codecs
 import json
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -29,10 +29,27 @@ from topuplens.llm.common import ready
 # How byte-level vocabularies without a pattern of their own cut text into words.
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Words remembered with their tokens; the memory is emptied when full, which changes no result.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 LONGEST_REMEMBERED = 64
 
 
+class WordMemory:
+    """Ids of words met before, as little-endian 32-bit integers, so that a text is one join."""
+
+    def __init__(self, encode: Callable[[str], Iterable[int]]):
+        self.encode, self.known = encode, {}
+
+    def ids(self, words: list[str]) -> bytes:
+        try:
+            return b"".join(map(self.known.__getitem__, words))
+        except KeyError:
+            found = {w: self.known.get(w) or np.array(list(self.encode(w)), dtype="<i4").tobytes() for w in set(words)}
+        if len(self.known) + len(found) > REMEMBERED_WORDS:
+            self.known.clear()
+        self.known.update((w, ids) for w, ids in found.items() if len(w) <= LONGEST_REMEMBERED)
+        return b"".join(map(found.__getitem__, words))
+
+
 def byte_alphabet() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -60,7 +77,7 @@ class Vocabulary:
         self.joins_bytes = (spec.get("decoder") or {}).get("type") == "ByteLevel"
         self.signs = dict(enumerate(byte_alphabet()))
         self.lookahead = sufficient_lookahead(merges, self.word_end)
-        self._known: dict[str, list[int]] = {}
+        self._memory = WordMemory(self.encode_word)
 
     def normalize(self, text: str) -> str:
         for step in self.normalizers:
@@ -73,24 +90,15 @@ class Vocabulary:
                 text = text.replace("Σ", "σ").lower()
         return text
 
-    def encode(self, text: str | None) -> list[int]:
+    def encode(self, text: str | None) -> np.ndarray:
         """The token ids of a whole text; none for a null one."""
-        out: list[int] = []
-        known = self._known
+        out = []
         for part in self.specials.split(text or "") if self.specials else [text or ""]:
             if part in self.special:
-                out.append(self.special[part])
-                continue
-            for word in self.words.findall(self.normalize(part)):
-                ids = known.get(word)
-                if ids is None:
-                    ids = list(self.encode_word(word))
-                    if len(word) <= LONGEST_REMEMBERED:
-                        if len(known) >= REMEMBERED_WORDS:
-                            known.clear()
-                        known[word] = ids
-                out += ids
-        return out
+                out.append(np.array([self.special[part]], dtype="<i4").tobytes())
+            else:
+                out.append(self._memory.ids(self.words.findall(self.normalize(part))))
+        return np.frombuffer(b"".join(out), dtype="<i4")
 
     def encode_word(self, word: str) -> Iterator[int]:
         """Tokens of one word, each as soon as it is stable. Holds a few lookaheads of text."""
@@ -121,6 +129,7 @@ class Vocabulary:
                 size += ahead
 
     def decode(self, ids: Iterable[int]) -> str:
+        """The text of all ids at once."""
         return "".join(decoded(self, ids))
 
 
@@ -215,7 +224,7 @@ def encoded(text: Column, spec: str) -> Column:
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         vocabulary = _vocabulary(spec)
-        found = [np.array(vocabulary.encode(t.as_py()), dtype=np.int32) for t in texts]
+        found = [vocabulary.encode(t.as_py()) for t in texts]
         offsets = np.cumsum([0, *map(len, found)])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(found) if found else [], pa.int32()))
 

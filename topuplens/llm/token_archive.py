@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from topuplens.llm.bpe import BYTE_LEVEL_WORDS, REMEMBERED_WORDS, load
+from topuplens.llm.bpe import BYTE_LEVEL_WORDS, WordMemory, byte_alphabet, load
 from topuplens.llm.common import ready
 from topuplens.session import fresh_folder
 
@@ -57,23 +57,17 @@ class LibraryEncoder:
         self.words = regex.compile(BYTE_LEVEL_WORDS) if by_word else None
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = regex.compile("|".join(map(regex.escape, special))) if special else None
-        self.known: dict[str, list[int]] = {}
+        self.signs = dict(enumerate(byte_alphabet()))
+        self.memory = WordMemory(self.encode_word)
 
-    def encode(self, text: str) -> list[int]:
+    def encode_word(self, word: str) -> list[int]:
+        signs = word.encode("utf-8", "replace").decode("latin-1").translate(self.signs)
+        return [t.id for t in self.tokenizer.model.tokenize(signs)]
+
+    def encode(self, text: str) -> np.ndarray:
         if self.words is None or (self.special and self.special.search(text)):
-            return self.tokenizer.encode(text, add_special_tokens=False).ids
-        words, known = self.words.findall(text), self.known
-        new = [w for w in set(words) if w not in known]
-        if new:
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-                new = list(set(words))
-            for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[w] = e.ids
-        out: list[int] = []
-        for w in words:
-            out += known[w]
-        return out
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<i4")
+        return np.frombuffer(self.memory.ids(self.words.findall(text)), dtype="<i4")
 
 
 @lru_cache(maxsize=2)
@@ -175,7 +169,7 @@ def _draft_blocks(spec: str, end_id: int):
 
         for batch in batches:
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                rows.append(np.array([*encoder.encode(text.as_py() or ""), end_id], dtype=np.uint32))
+                rows.append(np.append(encoder.encode(text.as_py() or ""), np.int32(end_id)))
                 keys.append(key)
                 held += len(rows[-1])
                 if held >= BLOCK_IDS:
