@@ -4,7 +4,8 @@ A merge can only be undone by one that starts further right and ranks earlier, s
 follows a symbol matters up to a fixed distance. ``Vocabulary.lookahead`` computes that
 distance from the merge list. A word of any length is read through a buffer a few times as
 long: a token leaves it once that much text behind it is known, when nothing to come can
-change it.
+change it. Short words fit the buffer whole, so those of many texts are merged together,
+one array operation at a time.
 
 Vocabularies are the JSON files of the tokenizers library, and results equal that
 library's. Strings of special tokens in a text become those tokens, as they do there.
@@ -16,7 +17,8 @@ import codecs
 import json
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -26,28 +28,41 @@ from pyspark.sql import functions as F
 
 from topuplens.llm.common import ready
 
+# White space other than a single space.
+_UNEVEN_BLANKS = regex.compile(r"\s{2,}|[^\S ]")
 # How byte-level vocabularies without a pattern of their own cut text into words.
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Words remembered with their tokens; the memory is emptied when full, which changes no result.
 REMEMBERED_WORDS = 1_000_000
 LONGEST_REMEMBERED = 64
+# Widths, in bytes, of the tables in which words are merged together. Longer words are streamed.
+TABLE_WIDTHS = (8, 16, 32, 64)
+# Characters of text encoded together, and ids decoded together.
+CHARS_AT_ONCE = 1 << 20
+IDS_AT_ONCE = 1 << 16
 
 
 class WordMemory:
-    """Ids of words met before, as little-endian 32-bit integers, so that a text is one join."""
+    """Ids of words met before, as little-endian 32-bit integers, so that a text is one join.
 
-    def __init__(self, encode: Callable[[str], Iterable[int]]):
+    ``encode`` gives the ids of a list of different words.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
         self.encode, self.known = encode, {}
 
-    def ids(self, words: list[str]) -> bytes:
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            found = {w: self.known.get(w) or np.array(list(self.encode(w)), dtype="<i4").tobytes() for w in set(words)}
-        if len(self.known) + len(found) > REMEMBERED_WORDS:
+    def ids(self, texts: list[list[str]]) -> list[bytes]:
+        """The ids of texts given as their words."""
+        words = set().union(*texts)
+        if len(self.known) + len(words) > REMEMBERED_WORDS:
             self.known.clear()
-        self.known.update((w, ids) for w, ids in found.items() if len(w) <= LONGEST_REMEMBERED)
-        return b"".join(map(found.__getitem__, words))
+        new = list(words.difference(self.known))
+        self.known.update(zip(new, self.encode(new)))
+        found = [b"".join(map(self.known.__getitem__, t)) for t in texts]
+        for word in new:
+            if len(word) > LONGEST_REMEMBERED:
+                del self.known[word]
+        return found
 
 
 def byte_alphabet() -> list[str]:
@@ -77,14 +92,14 @@ class Vocabulary:
         self.joins_bytes = (spec.get("decoder") or {}).get("type") == "ByteLevel"
         self.signs = dict(enumerate(byte_alphabet()))
         self.lookahead = sufficient_lookahead(merges, self.word_end)
-        self._memory = WordMemory(self.encode_word)
+        self._memory = WordMemory(self.encode_words)
 
     def normalize(self, text: str) -> str:
         for step in self.normalizers:
             if step == "NFC":
                 text = unicodedata.normalize("NFC", text)
             elif step == "Replace":
-                text = regex.sub(r"\s+", " ", text)
+                text = _UNEVEN_BLANKS.sub(" ", text)
             elif step == "Lowercase":
                 # Letter by letter: a final sigma is no special case.
                 text = text.replace("Σ", "σ").lower()
@@ -92,13 +107,39 @@ class Vocabulary:
 
     def encode(self, text: str | None) -> np.ndarray:
         """The token ids of a whole text; none for a null one."""
-        out = []
-        for part in self.specials.split(text or "") if self.specials else [text or ""]:
-            if part in self.special:
-                out.append(np.array([self.special[part]], dtype="<i4").tobytes())
-            else:
-                out.append(self._memory.ids(self.words.findall(self.normalize(part))))
-        return np.frombuffer(b"".join(out), dtype="<i4")
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The token ids of each text."""
+        parts = [self.specials.split(t or "") if self.specials else [t or ""] for t in texts]
+        plain = [self.words.findall(self.normalize(p)) for split in parts for p in split if p not in self.special]
+        ids = iter(self._memory.ids(plain))
+        return [
+            np.frombuffer(b"".join(np.int32(self.special[p]).tobytes() if p in self.special else next(ids) for p in split), dtype="<i4")
+            for split in parts
+        ]
+
+    def encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of each word: short words together, longer ones as streams."""
+        data = [w.encode("utf-8", "replace") for w in words]
+        found: dict[int, bytes] = {}
+        fits = np.searchsorted(TABLE_WIDTHS, [len(d) for d in data])
+        for k, width in enumerate(TABLE_WIDTHS):
+            rows = np.flatnonzero(fits == k)
+            if len(rows):
+                found.update(zip(rows.tolist(), self.pairs.merge([data[r] for r in rows], width)))
+        for k, word in enumerate(words):
+            yield found[k] if k in found else np.fromiter(self.encode_word(word), dtype="<i4").tobytes()
+
+    @cached_property
+    def pairs(self) -> MergeTable:
+        return MergeTable(self)
+
+    @cached_property
+    def token_bytes(self) -> dict[int, bytes]:
+        """What each token of a byte-level vocabulary stands for."""
+        byte = {sign: b for b, sign in self.signs.items()}
+        return {i: t.encode() if t in self.special else bytes(byte[c] for c in t) for i, t in self.tokens.items()}
 
     def encode_word(self, word: str) -> Iterator[int]:
         """Tokens of one word, each as soon as it is stable. Holds a few lookaheads of text."""
@@ -133,6 +174,60 @@ class Vocabulary:
         return "".join(decoded(self, ids))
 
 
+class MergeTable:
+    """The merge list as sorted arrays, to merge many short words at once."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        ids, end = vocabulary.ids, vocabulary.word_end
+        self.size, self.none = max(ids.values()) + 2, len(vocabulary.ranks)
+        keys = np.array([ids[a] * self.size + ids[b] for a, b in vocabulary.ranks], dtype=np.int64)
+        order = np.argsort(keys)
+        # The last entry stands for pairs that don't merge.
+        self.keys = np.append(keys[order], np.iinfo(np.int64).max)
+        self.ranks = np.append(np.fromiter(vocabulary.ranks.values(), np.int64)[order], self.none)
+        self.joined = np.array([ids[a + b] for a, b in vocabulary.ranks], dtype=np.int64)
+        self.inner = np.array([ids[vocabulary.signs[b]] for b in range(256)], dtype=np.int64)
+        self.last = np.array([ids[vocabulary.signs[b] + end] for b in range(256)], dtype=np.int64)
+
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        keys = left * self.size + right
+        at = np.searchsorted(self.keys, keys)
+        return np.where(self.keys[at] == keys, self.ranks[at], self.none)
+
+    def merge(self, words: list[bytes], width: int) -> list[bytes]:
+        """The ids of words of at most ``width`` bytes, none empty.
+
+        Each is a row. A step applies every row's earliest-ranked merge, the leftmost of equals.
+        """
+        lengths = np.array([len(w) for w in words])
+        raw = np.frombuffer(b"".join(w.ljust(width, b"\0") for w in words), dtype=np.uint8).reshape(-1, width)
+        blank = self.size - 1  # fills the rows, and is part of no merge
+        parts = np.where(np.arange(width) < lengths[:, None], self.inner[raw], blank)
+        rows = np.arange(len(words))
+        parts[rows, lengths - 1] = self.last[raw[rows, lengths - 1]]
+        parts = np.pad(parts, ((0, 0), (1, 1)), constant_values=blank)
+        ranks = self.rank(parts[:, :-1], parts[:, 1:])
+        done = np.full((len(words), width), blank, dtype="<i4")
+        columns = np.arange(width + 1)
+        while len(rows):
+            best = ranks.argmin(axis=1)
+            least = ranks[np.arange(len(rows)), best]
+            over = least == self.none
+            if over.any():
+                done[rows[over]] = parts[over, 1:-1]
+                live = ~over
+                rows, parts, ranks, best, least = rows[live], parts[live], ranks[live], best[live], least[live]
+            # Close the gap that the merge leaves, then rank the two pairs around it anew.
+            each = np.arange(len(rows))
+            parts[:, :-1] = np.where(columns > best[:, None], parts[:, 1:], parts[:, :-1])
+            ranks[:, :-1] = np.where(columns[:-1] > best[:, None], ranks[:, 1:], ranks[:, :-1])
+            parts[each, best] = self.joined[least]
+            ranks[each, best] = self.rank(parts[each, best], parts[each, best + 1])
+            ranks[each, best - 1] = self.rank(parts[each, best - 1], parts[each, best])
+        counts = (done != blank).sum(axis=1)
+        return [row[: 4 * n] for row, n in zip(map(bytes, done.view(np.uint8)), counts.tolist())]
+
+
 def _word_pattern(step: dict | None) -> str:
     steps = (step or {}).get("pretokenizers", [step] if step else [])
     for s in steps:
@@ -187,23 +282,22 @@ def sufficient_lookahead(merges: list[tuple[str, str]], word_end: str = "") -> i
 
 
 def decoded(vocabulary: Vocabulary, ids: Iterable[int]) -> Iterator[str]:
-    """Text of a stream of ids, piece by piece, holding at most one unfinished character.
+    """Text of a stream of ids, piece by piece. Between pieces, at most one unfinished character is held.
 
     A byte-level decoder turns tokens into bytes and bytes into text. Files that name no
     decoder give their tokens joined by spaces, as the library does.
     """
     if not vocabulary.joins_bytes:
-        first = True
-        for i in ids:
-            if i in vocabulary.tokens:
-                yield vocabulary.tokens[i] if first else " " + vocabulary.tokens[i]
-                first = False
+        gap = ""
+        for some in batched(ids, IDS_AT_ONCE):
+            tokens = [vocabulary.tokens[i] for i in some if i in vocabulary.tokens]
+            if tokens:
+                yield gap + " ".join(tokens)
+                gap = " "
         return
-    bytes_of = {sign: b for b, sign in vocabulary.signs.items()}
     state = codecs.getincrementaldecoder("utf-8")("replace")
-    for i in ids:
-        token = vocabulary.tokens.get(i, "")
-        yield state.decode(token.encode() if token in vocabulary.special else bytes(bytes_of[c] for c in token))
+    for some in batched(ids, IDS_AT_ONCE):
+        yield state.decode(b"".join(vocabulary.token_bytes.get(i, b"") for i in some))
     yield state.decode(b"", final=True)
 
 
@@ -218,13 +312,26 @@ def load(path: str) -> str:
         return f.read()
 
 
+def _portions(texts: pa.Array) -> Iterator[list[str | None]]:
+    """The texts in runs of about CHARS_AT_ONCE characters; a longer text ends its run."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text.as_py())
+        size += len(held[-1] or "")
+        if size >= CHARS_AT_ONCE:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def encoded(text: Column, spec: str) -> Column:
     """Token ids of a text column as array<int>; an empty array for null."""
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         vocabulary = _vocabulary(spec)
-        found = [vocabulary.encode(t.as_py()) for t in texts]
+        found = [ids for some in _portions(texts) for ids in vocabulary.encode_all(some)]
         offsets = np.cumsum([0, *map(len, found)])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(found) if found else [], pa.int32()))
 

@@ -58,16 +58,17 @@ class LibraryEncoder:
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = regex.compile("|".join(map(regex.escape, special))) if special else None
         self.signs = dict(enumerate(byte_alphabet()))
-        self.memory = WordMemory(self.encode_word)
+        self.memory = WordMemory(lambda words: map(self.encode_word, words))
 
-    def encode_word(self, word: str) -> list[int]:
+    def encode_word(self, word: str) -> bytes:
         signs = word.encode("utf-8", "replace").decode("latin-1").translate(self.signs)
-        return [t.id for t in self.tokenizer.model.tokenize(signs)]
+        ids = [t.id for t in self.tokenizer.model.tokenize(signs)]
+        return struct.pack(f"<{len(ids)}i", *ids)
 
     def encode(self, text: str) -> np.ndarray:
         if self.words is None or (self.special and self.special.search(text)):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<i4")
-        return np.frombuffer(self.memory.ids(self.words.findall(text)), dtype="<i4")
+        return np.frombuffer(self.memory.ids([self.words.findall(text)])[0], dtype="<i4")
 
 
 @lru_cache(maxsize=2)
