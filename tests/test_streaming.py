@@ -101,7 +101,7 @@ def test_restart_continues_from_checkpoint(spark, folder):
             .start()
         )
         streams.drain(q)
-    summed = summed_deltas(read_report(spark, f"{work}/deltas"), ["hour"], ["orders", "amount"])
+    summed = summed_deltas(read_report(spark, f"{work}/deltas", like=facts.hourly_totals(spark, folder)), ["hour"], ["orders", "amount"])
     assert rows(summed) == rows(facts.hourly_totals(spark, folder))
 
 
@@ -113,7 +113,7 @@ def test_replayed_batch_replaces_its_rows(spark, folder):
     writer(batch, 7)
     writer(batch, 7)
     writer(batch.limit(0), 8)
-    got = read_report(spark, f"{work}/deltas")
+    got = read_report(spark, f"{work}/deltas", like=facts.hourly_totals(spark, folder))
     assert rows(got) == rows(facts.hourly_totals(spark, folder))
 
 

@@ -9,6 +9,7 @@ from topuplens.operators import audits, quality, rankings, reports
 from topuplens.operators.validation import FACT_COLUMNS, classify, facts_of, rejects_of
 from topuplens.operators.validation import reject_summary as _summary
 from topuplens.plans.inputs import log_payloads, log_topic, province_map
+from topuplens.session import fresh_folder
 from topuplens.settings import MESSAGE_KEY
 from topuplens.sources.tables import read_table
 from topuplens.sources.topic import once_per_key
@@ -19,8 +20,22 @@ def classified(spark: SparkSession, folder: str, on_error: str = "quarantine") -
     return classify(log_payloads(spark, folder), province_map(spark, folder), on_error=on_error)
 
 
+def write_facts(spark: SparkSession, folder: str, table: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Write the facts and the quarantined messages in one pass over the log; returns both, read back.
+
+    ``table`` must be new. They are its two partitions, so reading one skips the other.
+    The operators in ``topuplens.operators.reports`` take the stored facts as they are.
+    """
+    judged = classified(spark, folder).withColumn("rejected", F.col("reject_reason").isNotNull())
+    table = table or fresh_folder(spark, "recharges")
+    judged.write.partitionBy("rejected").parquet(table)
+    written = spark.read.schema(judged.schema).parquet(table)
+    return facts_of(written.where(~F.col("rejected"))), rejects_of(written.where("rejected"))
+
+
 def recharge_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return facts_of(classified(spark, folder)).select(*MESSAGE_KEY, *_FACT_ORDER)
+    """The fact table, one row per valid recharge notification."""
+    return write_facts(spark, folder)[0].select(*MESSAGE_KEY, *_FACT_ORDER)
 
 
 _FACT_ORDER = (
@@ -37,7 +52,8 @@ _FACT_ORDER = (
 
 
 def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
-    return rejects_of(classified(spark, folder))
+    """The quarantined messages, each with the first reason that applies."""
+    return write_facts(spark, folder)[1]
 
 
 def reject_rate_by_hour(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +78,7 @@ def strict_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return _summary(rejected_records(spark, folder))
+    return _summary(rejects_of(classified(spark, folder)))
 
 
 def _facts(spark: SparkSession, folder: str, *columns: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Batch jobs that write the reports to their tables and the counter store.
 
-Each writes under a fresh folder of the work root and returns what the table
+``table`` names the table to write to and ``batch_id`` the batch of log messages
+in ``folder``. A batch written again replaces itself, and other batches stay. Without a
+table, a fresh one is made under the work root. Each job returns what the table
 holds afterwards, read back from storage.
 """
 
@@ -15,26 +17,29 @@ from topuplens.sinks.tables import append_batch, read_report, replace_table
 from topuplens.sources.tables import read_table
 
 
-def _append_and_read(spark: SparkSession, rows: DataFrame, name: str, columns, batch_id: int = 0) -> DataFrame:
-    path = fresh_folder(spark, name)
-    append_batch(rows, path, batch_id, columns)
-    return read_report(spark, path).select(*columns)
+def _append_and_read(rows: DataFrame, name: str, table: str | None, batch_id: int) -> DataFrame:
+    spark = rows.sparkSession
+    table = table or fresh_folder(spark, name)
+    append_batch(rows, table, batch_id)
+    return read_report(spark, table, like=rows)
 
 
-def sink_province_failures(spark: SparkSession, folder: str) -> DataFrame:
+def sink_province_failures(spark: SparkSession, folder: str, table: str | None = None, batch_id: int = 0) -> DataFrame:
     """The failures table, province and hour written by name into their own columns."""
-    rows = J.hourly_province_failures(spark, folder)
-    return _append_and_read(spark, rows, "province_failures", ["province", "hour", "failures"])
+    rows = J.hourly_province_failures(spark, folder).select("province", "hour", "failures")
+    return _append_and_read(rows, "province_failures", table, batch_id)
 
 
-def sink_province_rate(spark: SparkSession, folder: str) -> DataFrame:
-    rows = J.province_success_rate(spark, folder)
-    return _append_and_read(spark, rows, "province_rate", ["province", "orders", "successes", "success_rate"])
+def sink_province_rate(spark: SparkSession, folder: str, table: str | None = None, batch_id: int = 0) -> DataFrame:
+    """The province table: orders, successes and success rate of each batch."""
+    rows = J.province_success_rate(spark, folder).select("province", "orders", "successes", "success_rate")
+    return _append_and_read(rows, "province_rate", table, batch_id)
 
 
-def sink_hourly_totals(spark: SparkSession, folder: str) -> DataFrame:
-    rows = J.hourly_totals(spark, folder)
-    return _append_and_read(spark, rows, "hourly_totals", ["hour", "orders", "amount"])
+def sink_hourly_totals(spark: SparkSession, folder: str, table: str | None = None, batch_id: int = 0) -> DataFrame:
+    """The hourly table: orders and amount of each batch, to be summed per hour."""
+    rows = J.hourly_totals(spark, folder).select("hour", "orders", "amount")
+    return _append_and_read(rows, "hourly_totals", table, batch_id)
 
 
 def sink_ranking_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,27 +48,15 @@ def sink_ranking_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path).select("rank", "province", "success_rate")
 
 
-def _write_store(spark: SparkSession, store: DataFrame) -> str:
-    path = fresh_folder(spark, "counter_store")
-    store.write.mode("overwrite").parquet(path)
-    return path
-
-
-def sink_daily_counters(spark: SparkSession, folder: str) -> DataFrame:
+def sink_daily_counters(spark: SparkSession, folder: str, table: str | None = None, batch_id: int = 0) -> DataFrame:
     """Day counters after adding the log's daily overview to the stored ones."""
     store = read_table(spark, folder, "counter_store")
-    daily = J.daily_overview(spark, folder)
-    touched = C.add_day_totals(C.stored_day_totals(store).join(daily.select("day"), "day", "left_semi"), daily)
-    written = spark.read.parquet(_write_store(spark, C.updated_store(store, day_totals=touched)))
-    return C.stored_day_totals(written)
+    table = table or fresh_folder(spark, "counter_store")
+    return C.stored_day_totals(C.add_batch(store, table, batch_id, daily=J.daily_overview(spark, folder)))
 
 
-def sink_minute_counter(spark: SparkSession, folder: str) -> DataFrame:
+def sink_minute_counter(spark: SparkSession, folder: str, table: str | None = None, batch_id: int = 0) -> DataFrame:
     """Minute counters after adding the log's order counts to the stored ones."""
     store = read_table(spark, folder, "counter_store")
-    minutes = J.minute_orders(spark, folder)
-    touched = C.add_minute_counts(
-        C.stored_minute_counts(store).join(minutes.select("minute"), "minute", "left_semi"), minutes
-    )
-    written = spark.read.parquet(_write_store(spark, C.updated_store(store, minute_counts=touched)))
-    return C.stored_minute_counts(written)
+    table = table or fresh_folder(spark, "counter_store")
+    return C.stored_minute_counts(C.add_batch(store, table, batch_id, minutes=J.minute_orders(spark, folder)))

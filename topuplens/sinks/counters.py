@@ -6,6 +6,7 @@ with a null field. Other keys share the store and are never touched.
 
 New totals are written back as absolute values computed from the store as it
 was before the batch, so writing the same batch again gives the same store.
+``add_batch`` keeps such a store as a table with one version per batch.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topuplens.sinks.tables import append_batch, read_if_written, read_report
+
 DAY_FIELDS = {"count": "orders", "money": "amount", "success": "successes", "time": "duration_ms"}
 
 _DAY_KEY = r"^[0-9]{8}$"
@@ -20,7 +23,8 @@ _MINUTE_KEY = r"^[0-9]{12}$"
 
 
 def _number(text):
-    return text.try_cast("decimal(38,10)")
+    # Scale enough for all digits of a double, so that money is rounded only once, to cents.
+    return text.try_cast("decimal(38,18)")
 
 
 def stored_day_totals(store: DataFrame) -> DataFrame:
@@ -43,9 +47,9 @@ def stored_day_totals(store: DataFrame) -> DataFrame:
 
 def stored_minute_counts(store: DataFrame) -> DataFrame:
     minutes = store.where(F.col("store_key").rlike(_MINUTE_KEY) & F.col("hash_field").isNull())
-    return minutes.select(
-        F.col("store_key").alias("minute"),
-        F.coalesce(_number(F.col("store_value")).cast("bigint"), F.lit(0)).alias("orders"),
+    # Of several values for a minute the largest counts, as for days.
+    return minutes.groupBy(F.col("store_key").alias("minute")).agg(
+        F.coalesce(F.max(_number(F.col("store_value"))).cast("bigint"), F.lit(0)).alias("orders")
     )
 
 
@@ -115,6 +119,31 @@ def updated_store(store: DataFrame, day_totals: DataFrame | None = None, minute_
     return out
 
 
+def add_batch(
+    seed: DataFrame, table: str, batch_id: int, daily: DataFrame | None = None, minutes: DataFrame | None = None
+) -> DataFrame:
+    """Add one batch's day and minute measures to the store kept at ``table``; returns the store after it.
+
+    The table holds a whole version of the store per batch, which suits batches
+    of hours or days. A batch is added to the version before it, or to ``seed``
+    when it is the first, so a batch delivered again writes the same version.
+    Batches are added in the order of their ids.
+    """
+    spark = seed.sparkSession
+    store = seed.select("store_key", "hash_field", "store_value")
+    versions = read_if_written(spark, table)
+    if versions is not None:
+        last = versions.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+        if last is not None:
+            store = versions.where(F.col("batch_id") == last).select(*store.columns)
+    if daily is not None:
+        daily = add_day_totals(stored_day_totals(store).join(daily.select("day"), "day", "left_semi"), daily)
+    if minutes is not None:
+        minutes = add_minute_counts(stored_minute_counts(store).join(minutes.select("minute"), "minute", "left_semi"), minutes)
+    append_batch(updated_store(store, daily, minutes), table, batch_id)
+    return read_report(spark, table, like=store, with_batch=True).where(F.col("batch_id") == batch_id).drop("batch_id")
+
+
 def drift(stored: DataFrame, computed: DataFrame) -> DataFrame:
     """Stored day totals beside totals computed from the log, one row per day in either.
 

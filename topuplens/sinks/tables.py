@@ -14,8 +14,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int, columns: Sequence[str] | None = None) -> None:
@@ -29,11 +31,34 @@ def append_batch(rows: DataFrame, path: str, batch_id: int, columns: Sequence[st
     )
 
 
-def read_report(spark: SparkSession, path: str, with_batch: bool = False) -> DataFrame:
-    df = spark.read.parquet(path)
+def read_report(spark: SparkSession, path: str, like: DataFrame, with_batch: bool = False) -> DataFrame:
+    """The rows appended to a report table, which has the columns of ``like``.
+
+    The columns aren't taken from the files, because batches without rows leave none.
+    """
+    schema = StructType([*like.schema.fields, StructField("batch_id", LongType())])
+    df = spark.read.schema(schema).parquet(path)
     return df if with_batch else df.drop("batch_id")
 
 
+# Errors that mean a table has not been written yet, rather than that reading it failed.
+_NOT_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written there yet.
+
+    Any other failure is raised, so a batch fails and is retried instead of
+    computing totals from an incomplete history.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in _NOT_WRITTEN:
+            return None
+        raise
+
+
 def summed_deltas(deltas: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """The totals a delta table stands for: its rows summed per key."""
     return deltas.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])

@@ -13,7 +13,7 @@ provinces), not with the number of messages.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -114,11 +114,15 @@ def intake_counts(batch: DataFrame) -> DataFrame:
     return batch.groupBy("topic", "partition_id").agg(F.count(F.lit(1)).alias("records"))
 
 
-def key_columns(report: str) -> Sequence[str]:
-    return {
-        "daily": ("day",),
-        "minutes": ("minute",),
-        "hours": ("hour",),
-        "failures": ("hour", "province"),
-        "provinces": ("province",),
-    }[report]
+def keep_totals(totals: DataFrame, root: str, transform: Callable[[DataFrame], DataFrame] | None = None, mode: str = "update"):
+    """Start a query that appends running ``totals`` to the table ``changes`` under ``root`` after each batch.
+
+    The state is kept under the same root: started again there, with the same
+    source, the query goes on from the totals it had.
+    """
+    return (
+        totals.writeStream.outputMode(mode)
+        .foreachBatch(change_log_writer(f"{root}/changes", transform))
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .start()
+    )

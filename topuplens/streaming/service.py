@@ -25,14 +25,13 @@ this function returns, so a restart resumes after the last finished batch.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topuplens.operators import reports
 from topuplens.operators.validation import facts_of, rejects_of
 from topuplens.sinks import counters as C
-from topuplens.sinks.tables import append_batch, latest_per_key
+from topuplens.sinks.tables import append_batch, latest_per_key, read_if_written
 from topuplens.streaming.reports import classified_stream, next_positions
 
 
@@ -52,24 +51,6 @@ class ServiceTables:
 SNAPSHOT_EVERY = 100
 
 
-# Errors that mean a table has not been written yet, rather than that reading it failed.
-_NOT_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing has been written there yet.
-
-    Any other failure is raised, so the batch fails and is retried instead of
-    computing totals from an incomplete history.
-    """
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() in _NOT_WRITTEN:
-            return None
-        raise
-
-
 def _snapshot_before(batch_id: int, every: int) -> int:
     """Batch id of the newest snapshot a batch may read: a multiple of ``every`` below it."""
     return ((batch_id - 1) // every) * every
@@ -77,10 +58,10 @@ def _snapshot_before(batch_id: int, every: int) -> int:
 
 def _latest_upto(spark: SparkSession, path: str, keys, upto: int, snapshot: int) -> DataFrame | None:
     """Latest value per key over batches up to ``upto``, starting from the snapshot taken at ``snapshot``."""
-    log = _read_or_none(spark, path)
+    log = read_if_written(spark, path)
     if log is None:
         return None
-    base = _read_or_none(spark, f"{path}_snapshots/batch_id={snapshot}") if snapshot >= 0 else None
+    base = read_if_written(spark, f"{path}_snapshots/batch_id={snapshot}") if snapshot >= 0 else None
     if base is None:
         return latest_per_key(log.where(F.col("batch_id") <= upto), keys)
     later = log.where((F.col("batch_id") > snapshot) & (F.col("batch_id") <= upto))
@@ -151,10 +132,12 @@ def _overlay(seed: DataFrame, changes: DataFrame, key: str) -> DataFrame:
 
 def counters_now(spark: SparkSession, tables: ServiceTables, store: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Day totals and minute counts as the store holds them now."""
-    days = _overlay(C.stored_day_totals(store), latest_per_key(spark.read.parquet(tables.day_counters), ["day"]), "day")
-    minutes = _overlay(
-        C.stored_minute_counts(store), latest_per_key(spark.read.parquet(tables.minute_counters), ["minute"]), "minute"
-    )
+    days, minutes = C.stored_day_totals(store), C.stored_minute_counts(store)
+    new_days, new_minutes = read_if_written(spark, tables.day_counters), read_if_written(spark, tables.minute_counters)
+    if new_days is not None:
+        days = _overlay(days, latest_per_key(new_days, ["day"]), "day")
+    if new_minutes is not None:
+        minutes = _overlay(minutes, latest_per_key(new_minutes, ["minute"]), "minute")
     return days, minutes
 
 
