@@ -1,7 +1,7 @@
 """Preparing the documents of a folder for training: filter, deduplicate, mix and encode.
 
 Each stage takes (spark, docs, folder) and returns a DataFrame. All but the last keep the
-columns of ``documents``. ``run`` writes each stage's result and hands the written rows to
+columns of ``documents``, and the mix adds ``place``, by which the result can be sorted. ``run`` writes each stage's result and hands the written rows to
 the next, so a lost executor never costs more than one stage.
 """
 
@@ -32,14 +32,14 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Put the documents in an order that mixes their sources at target weights."""
+    """Put the documents in an order that mixes their sources at target weights, and number it in ``place``."""
     ready(spark)
-    return mixing.mix_sources(docs)
+    return mixing.mix_sources(docs, place="place")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Encode the texts; the rows keep the mixed order."""
-    return bpe.encode_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    """Encode the texts; sorted by ``place``, the rows are in the mixed order."""
+    return bpe.encode_documents(docs, tokenizer_file("word_bpe_49k.json"), keep=["place"])
 
 
 STAGES = [
@@ -52,7 +52,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the folder's ``documents``: doc_id, n_tokens and ids."""
+    """All stages over the folder's ``documents``: doc_id, place, n_tokens and ids."""
     docs = read_table(spark, folder, "documents")
     for _, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, folder), "stage")

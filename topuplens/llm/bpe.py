@@ -16,7 +16,7 @@ from __future__ import annotations
 import codecs
 import json
 import unicodedata
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property, lru_cache
 from itertools import batched
 
@@ -349,11 +349,11 @@ def decoded_text(ids: Column, spec: str) -> Column:
     return text(ids)
 
 
-def encode_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """doc_id, n_tokens and ids of each document, in the order given. A null text has no ids."""
+def encode_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", keep: Sequence[str] = ()) -> DataFrame:
+    """doc_id, the columns to ``keep``, n_tokens and ids of each document. A null text has no ids."""
     ready(docs.sparkSession)
     ids = encoded(F.col(text), load(tokenizer))
-    return docs.select(F.col(key).alias("doc_id"), ids.alias("ids")).select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids")
+    return docs.select(F.col(key).alias("doc_id"), *keep, ids.alias("ids")).select("doc_id", *keep, F.size("ids").cast("bigint").alias("n_tokens"), "ids")
 
 
 def decode_documents(encoded_docs: DataFrame, tokenizer: str) -> DataFrame:

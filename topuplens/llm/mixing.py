@@ -129,8 +129,15 @@ def _label(source: str | None) -> str:
     return "" if source is None else f"={source}"
 
 
-def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = None, **options) -> DataFrame:
-    """The same documents and columns, sorted into the mixed order; written files keep it."""
+def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = None, place: str | None = None,
+                block_chars: int = BLOCK_CHARS, **options) -> DataFrame:
+    """The same documents and columns, sorted into the mixed order.
+
+    Written files keep the order, but Spark may read them back in another. A bigint column
+    named by ``place`` restores it: sorted by it, the rows are in the mixed order again.
+    """
     name = free_name(docs, "_place")
-    placed = schedule(docs, weights, name=name, **options)
-    return placed.orderBy(F.col(f"`{name}`.slot"), F.col(f"`{name}`.offset")).select(*docs.columns)
+    placed = schedule(docs, weights, name=name, block_chars=block_chars, **options)
+    slot, offset = F.col(f"`{name}`.slot"), F.col(f"`{name}`.offset")
+    columns = [*docs.columns, *([(slot * block_chars + offset % block_chars).alias(place)] if place else [])]
+    return placed.orderBy(slot, offset).select(*columns)
