@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,13 +104,32 @@ def test_merged_transforms_find_all_repeats(monkeypatch):
             assert [x.tolist() for x in repeats.repeated_windows(texts, length)] == want
 
 
+def assert_within_a_block(weights, blocks):
+    """Until a source runs out, it is less than one block from its exact weight after any number of slots."""
+    total = sum(map(Fraction, weights.values()))
+    plan = list(mixing.pfair_slots(weights, blocks))
+    assert len({slot for _, _, slot, _, _ in plan}) == len(plan) == sum(blocks.values())
+    for name, n in blocks.items():
+        taken = [(block, slot) for s, block, slot, _, _ in plan if s == name]
+        assert [block for block, _ in taken] == list(range(n))
+        share = Fraction(weights[name]) / total
+        # Before its slot, a block is owed less than one; after it, it is ahead by less than one.
+        assert all(block - share * slot > -1 and block + 1 - share * (slot + 1) < 1 for block, slot in taken)
+
+
 def test_pfair_schedule_stays_within_a_block():
-    shares = mixing.quotas({"a": 0.62, "b": 0.3, None: 0.07, "c": 0.0}, 200)
-    slots = mixing.pfair_slots(shares)
-    assert sorted(s for v in slots.values() for s in v) == list(range(200))
-    for name, taken in slots.items():
-        for t in range(201):
-            assert abs(sum(s < t for s in taken) * 200 - shares[name] * t) < 200
+    assert_within_a_block({"a": 0.62, "b": 0.3, None: 0.07}, {"a": 124, "b": 60, None: 14})
+
+
+def test_a_long_schedule_stays_within_a_block_of_unrounded_weights():
+    weights = {"a": 0.2} | {f"s{k}": 0.8 / 19 for k in range(19)}
+    assert_within_a_block(weights, {s: int(20_000 * w) for s, w in weights.items()})
+
+
+def test_sources_without_weight_follow_the_others():
+    plan = list(mixing.pfair_slots({"a": 2.0, "b": 1.0}, {"a": 4, "b": 2, "c": 2, None: 2}))
+    assert [s for s, *_ in plan[:6]].count("a") == 4 and {s for s, *_ in plan[6:]} == {"c", None}
+    assert [slot for _, _, slot, _, _ in plan] == list(range(10))
 
 
 def test_mixing_keeps_every_row(docs):

@@ -5,89 +5,111 @@ with weight w may run from slot floor(i / w) and must run before slot ceil((i +
 Giving each slot to the earliest deadline among the released blocks meets every deadline,
 so after any number of slots each source is less than one block away from its weight.
 
-Weights are whole shares of a repeating period, so the schedule of one period, made once
-from the weights alone, places every block by arithmetic. The documents themselves only
-pass through built-in Spark expressions.
+The weights are taken as exact fractions, so this holds however long the run is and however
+many sources there are. The driver places the blocks: it holds a few numbers for each, that
+is for every ``block_chars`` characters of the corpus. The documents themselves only pass
+through built-in Spark expressions.
 
 No document is dropped or repeated. When a source runs out, its later slots stay empty and
-the others keep their order. A null source is a source of its own, a null text has length
-0, and repeated rows each keep their place.
+the others keep their order. Sources without weight follow after all others, in equal
+shares. A null source is a source of its own, a null text has length 0, and repeated rows
+each keep their place.
 """
 
 from __future__ import annotations
 
 import heapq
-import json
-from collections.abc import Mapping
+import math
+from array import array
+from collections.abc import Iterator, Mapping
+from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topuplens.llm.common import free_name
 
-PERIOD = 1000
 BLOCK_CHARS = 100_000
 # Target weights follow each source's length to this power, which lifts small sources.
 FLATTEN = 0.7
 # Documents per shelf: the part of a source whose lengths one task adds up.
 SHELF_ROWS = 5_000
+# Smaller shares of all weights count as none; the slots of their blocks would outgrow a bigint.
+LEAST_SHARE = Fraction(1, 10**12)
 
 
-def quotas(weights: Mapping[str | None, float], period: int = PERIOD) -> dict[str | None, int]:
-    """Blocks of each source in one period: weights rounded to sum to it, at least one each."""
-    if len(weights) > period:
-        raise ValueError(f"{len(weights)} sources don't fit a period of {period} blocks")
-    names = sorted(weights, key=lambda s: (s is None, s or ""))
-    total = sum(max(weights[s], 0.0) for s in names) or 1.0
-    exact = {s: max(weights[s], 0.0) / total * (period - len(names)) for s in names}
-    shares = {s: 1 + int(exact[s]) for s in names}
-    for s in sorted(names, key=lambda s: int(exact[s]) - exact[s])[: period - sum(shares.values())]:
-        shares[s] += 1
-    return shares
-
-
-def pfair_slots(shares: Mapping[str | None, int]) -> dict[str | None, list[int]]:
-    """The slots of each source's blocks in one period, by earliest deadline first."""
-    period = sum(shares.values())
-    names = list(shares)
-    coming = [(0, k, 0) for k in range(len(names))]  # release, source, block
-    heapq.heapify(coming)
-    ready: list[tuple[int, int, int]] = []  # deadline, source, block
-    slots: dict[str | None, list[int]] = {s: [] for s in names}
-    for now in range(period):
+def pfair_slots(weights: Mapping[str | None, float], blocks: Mapping[str | None, int]) -> Iterator[tuple[str | None, int, int, int, int]]:
+    """Source, block, slot, release and deadline of all blocks, in the order of their slots.
+
+    ``blocks`` has the number of blocks of each source. Sources that ``weights`` leaves out have no weight.
+    """
+    exact = {s: Fraction(max(weights.get(s, 0), 0)) for s in sorted(blocks, key=lambda s: (s is None, s or ""))}
+    unit = math.lcm(*(w.denominator for w in exact.values()))
+    whole = {s: int(w * unit) for s, w in exact.items()}
+    least = sum(whole.values()) * LEAST_SHARE
+    start = 0
+    for shares in ({s: w for s, w in whole.items() if w > least}, {s: 1 for s, w in whole.items() if w <= least}):
+        end = start
+        for s, block, *slots in _earliest_deadline_first(shares, blocks):
+            slot, release, deadline = (start + x for x in slots)
+            yield s, block, slot, release, deadline
+            end = slot + 1
+        start = end
+
+
+def _earliest_deadline_first(shares: Mapping[str | None, int], blocks: Mapping[str | None, int]) -> Iterator[tuple[str | None, int, int, int, int]]:
+    names, total = list(shares), sum(shares.values())
+    coming = [(0, k, 0, 0) for k, s in enumerate(names) if blocks[s]]  # free from, source, block, release
+    ready: list[tuple[int, int, int, int]] = []  # deadline, source, block, release
+    now = 0
+    while coming or ready:
+        if not ready:
+            now = max(now, coming[0][0])
         while coming and coming[0][0] <= now:
-            _, k, i = heapq.heappop(coming)
-            heapq.heappush(ready, (-(-(i + 1) * period // shares[names[k]]), k, i))
-        _, k, i = heapq.heappop(ready)
-        slots[names[k]].append(now)
-        if i + 1 < shares[names[k]]:
-            heapq.heappush(coming, (max(now + 1, (i + 1) * period // shares[names[k]]), k, i + 1))
-    return slots
+            _, k, i, release = heapq.heappop(coming)
+            heapq.heappush(ready, (-(-(i + 1) * total // shares[names[k]]), k, i, release))
+        deadline, k, i, release = heapq.heappop(ready)
+        yield names[k], i, now, release, deadline
+        now += 1
+        if i + 1 < blocks[names[k]]:
+            release = (i + 1) * total // shares[names[k]]
+            heapq.heappush(coming, (max(now, release), k, i + 1, release))
+
+
+def source_lengths(docs: DataFrame, source: str = "source", text: str = "text") -> dict[str | None, int]:
+    """The characters of each source. One row per source reaches the driver."""
+    lengths = docs.groupBy(F.col(source).cast("string").alias("s")).agg(F.sum(F.char_length(text)).alias("n"))
+    return {s: n or 0 for s, n in lengths.collect()}
 
 
-def source_weights(docs: DataFrame, source: str = "source", text: str = "text", flatten: float = FLATTEN) -> dict[str | None, float]:
-    """A target weight per source: its total length to the power ``flatten``. One row per source reaches the driver."""
-    lengths = docs.groupBy(F.col(source).cast("string").alias("s")).agg(F.sum(F.char_length(text)).alias("n"))
-    return {s: float(n or 0) ** flatten for s, n in lengths.collect()}
+def _plan(spark: SparkSession, weights: Mapping[str | None, float], blocks: Mapping[str | None, int]) -> DataFrame:
+    """``pfair_slots`` as a table, with the sources' labels."""
+    labels = {s: k for k, s in enumerate(blocks)}
+    sources, *numbers = columns = [array("q") for _ in range(5)]
+    for s, *row in pfair_slots(weights, blocks):
+        sources.append(labels[s])
+        for column, x in zip(numbers, row):
+            column.append(x)
+    index, *numbers = (pa.array(memoryview(c), pa.int64()) for c in columns)
+    names = pa.array(["" if s is None else f"={s}" for s in labels], pa.string()).take(index)
+    return spark.createDataFrame(pa.table([names, *numbers], names=["s", "block", "slot", "release", "deadline"]))
 
 
 def schedule(docs: DataFrame, weights: Mapping[str | None, float] | None = None, key: str = "doc_id", source: str = "source",
-             text: str = "text", block_chars: int = BLOCK_CHARS, period: int = PERIOD, name: str = "place") -> DataFrame:
+             text: str = "text", block_chars: int = BLOCK_CHARS, name: str = "place") -> DataFrame:
     """``docs`` with a struct column ``name``: block, slot, release, deadline, n_chars, and
     offset, the characters of the source before the document.
 
     Read by (slot, offset), the documents are mixed at the target weights. Within a source
-    they come in a fixed random order. ``weights`` defaults to ``source_weights``; sources
-    that it leaves out get the least share, one block a period.
+    they come in a fixed random order. ``weights`` defaults to each source's length to the
+    power ``FLATTEN``.
     """
-    found = source_weights(docs, source, text)
-    if weights is not None:
-        found = {s: weights.get(s, 0.0) for s in found}
-    shares = quotas(found, period) if found else {}
-    slots = pfair_slots(shares)
-    plan = json.dumps([{"s": _label(s), "slots": slots[s]} for s in shares])
-    # One row per source and ``period`` numbers in all, whatever the size of the corpus.
-    plan = docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(plan), "array<struct<s:string,slots:array<int>>>")))
+    found = source_lengths(docs, source, text)
+    if weights is None:
+        weights = {s: float(n) ** FLATTEN for s, n in found.items()}
+    # An empty document at the very end of a source may start a block of its own.
+    plan = _plan(docs.sparkSession, weights, {s: n // block_chars + 1 for s, n in found.items()})
 
     s, shelf, turn, n, before, slots, earlier = (
         free_name(docs, f"_{c}") for c in ("s", "shelf", "turn", "n", "before", "slots", "earlier")
@@ -100,35 +122,36 @@ def schedule(docs: DataFrame, weights: Mapping[str | None, float] | None = None,
         .withColumn(shelf, F.pmod(F.col(turn), F.lit(shelves)))
         .withColumn(n, F.coalesce(F.char_length(text), F.lit(0)).cast("bigint"))
     )
-    lengths = placed.groupBy(s, shelf).agg(F.sum(n).alias(earlier))
-    upto = F.sum(earlier).over(Window.partitionBy(s).orderBy(shelf).rowsBetween(Window.unboundedPreceding, 0))
-    starts = lengths.withColumn(earlier, upto - F.col(earlier)).join(
-        F.broadcast(plan.withColumnsRenamed({"s": s, "slots": slots})), s
+
+    def block_at(offset: Column) -> Column:
+        return F.floor(offset / F.lit(block_chars)).cast("bigint")
+
+    lengths = placed.groupBy(s, shelf).agg(F.sum(n).alias(n))
+    upto = F.sum(n).over(Window.partitionBy(s).orderBy(shelf).rowsBetween(Window.unboundedPreceding, 0))
+    # Each shelf gets the slots of the blocks that it reaches into, in their order.
+    reached = lengths.withColumn("upto", upto).withColumn(earlier, F.col("upto") - F.col(n)).select(
+        s, shelf, earlier, F.explode(F.sequence(block_at(F.col(earlier)), block_at(F.col("upto")))).alias("block")
+    )
+    starts = (
+        reached.join(plan.withColumnRenamed("s", s), [s, "block"])
+        .groupBy(s, shelf, earlier)
+        .agg(F.array_sort(F.collect_list(F.struct("block", "slot", "release", "deadline"))).alias(slots))
     )
     upto = F.sum(n).over(Window.partitionBy(s, shelf).orderBy(turn, key).rowsBetween(Window.unboundedPreceding, 0))
     joined = placed.withColumn(before, upto - F.col(n)).join(starts, [s, shelf])
 
     offset = F.col(earlier) + F.col(before)
-    block = F.floor(offset / F.lit(block_chars)).cast("bigint")
-    quota = F.size(slots)
-    slot = F.floor(block / quota) * F.lit(period) + F.get(F.col(slots), F.pmod(block, quota).cast("int"))
+    block = F.get(F.col(slots), (block_at(offset) - block_at(F.col(earlier))).cast("int"))
     return joined.withColumn(
         name,
         F.struct(
-            block.alias("block"),
-            slot.cast("bigint").alias("slot"),
-            F.floor(block * period / quota).cast("bigint").alias("release"),
-            F.ceil((block + 1) * period / quota).cast("bigint").alias("deadline"),
+            *(block[c].alias(c) for c in ("block", "slot", "release", "deadline")),
             F.col(n).alias("n_chars"),
             offset.alias("offset"),
         ),
     ).select(*docs.columns, name)
 
 
-def _label(source: str | None) -> str:
-    return "" if source is None else f"={source}"
-
-
 def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = None, place: str | None = None,
                 block_chars: int = BLOCK_CHARS, **options) -> DataFrame:
     """The same documents and columns, sorted into the mixed order.
