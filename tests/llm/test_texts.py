@@ -132,6 +132,16 @@ def test_sources_without_weight_follow_the_others():
     assert [slot for _, _, slot, _, _ in plan] == list(range(10))
 
 
+def test_any_number_of_sources_can_be_mixed(spark):
+    texts = spark.range(3000).selectExpr("id AS doc_id", "concat('s', id % 1500) AS source", "repeat('x', 40 + int(id % 7)) AS text")
+    placed = mixing.schedule(texts, block_chars=30).collect()
+    lengths = mixing.source_lengths(texts)
+    plan = mixing.pfair_slots({s: n**mixing.FLATTEN for s, n in lengths.items()}, {s: n // 30 + 1 for s, n in lengths.items()})
+    slots = {(s, block): slot for s, block, slot, _, _ in plan}
+    assert len(lengths) == 1500 and len(placed) == 3000
+    assert all(r.place.slot == slots[r.source, r.place.offset // 30] for r in placed)
+
+
 def test_mixing_keeps_every_row(docs):
     placed = mixing.schedule(docs, block_chars=500).collect()
     assert all(r.place.release <= r.place.slot < r.place.deadline for r in placed)
