@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topuplens.llm import bpe, main_text, mixing, quality, repeats, simhash, token_archive, warc
+from topuplens.llm import bpe, main_text, mixing, packing, quality, repeats, simhash, token_archive, warc
 from topuplens.llm.common import ready
 from topuplens.session import fresh_folder
 from topuplens.sources.tables import read_table
@@ -80,3 +80,9 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint and its group of near-duplicates."""
     return simhash.near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in training sequences of at most 2048 tokens: where each piece of a document lies."""
+    docs = read_table(spark, folder, "documents")
+    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), end_id=1).withColumnRenamed("key", "doc_id")
