@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topuplens.llm import bpe, main_text, mixing, packing, quality, repeats, simhash, token_archive, warc
+from topuplens.llm import alignment, bpe, main_text, mixing, packing, quality, repeats, simhash, token_archive, warc
 from topuplens.llm.common import ready
 from topuplens.session import fresh_folder
 from topuplens.sources.tables import read_table
@@ -86,3 +86,11 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in training sequences of at most 2048 tokens: where each piece of a document lies."""
     docs = read_table(spark, folder, "documents")
     return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), end_id=1).withColumnRenamed("key", "doc_id")
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a sentence-piece tokenizer's tokens match in each document, against the whole corpus."""
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as f:
+        pieces = f.read()
+    docs = read_table(spark, folder, "documents")
+    return alignment.align_corpus(docs, bpe.load(tokenizer_file("byte_bpe_50k.json")), pieces).withColumnRenamed("key", "doc_id")
