@@ -17,6 +17,7 @@ leading space. Equal texts, repeated rows and ties each count. Other columns are
 from __future__ import annotations
 
 import hashlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 
@@ -48,24 +49,14 @@ def _pieces(model: bytes) -> tuple[SentencePieceProcessor, list[bytes]]:
     return pieces, [bytes([int(n[3:5], 16)]) if pieces.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
 
 
-def _encode(spec: str, model: bytes):
-    """Ids of both tokenizers for each text, as little-endian 32-bit integers."""
-
-    def encode(batches):
-        a, (b, b_bytes) = byte_level_encoder(spec, plain=True), _pieces(model)
-        a_bytes = [a.token_bytes.get(i, b"") for i in range(max(a.token_bytes) + 1)]
-        for batch in batches:
-            found = []
-            for text in batch.column("text"):
-                text = text.as_py() or ""
-                spaced = " " + text
-                ids = a.encode(spaced), b.encode(text, num_threads=1)
-                raw = spaced.encode()
-                fits = text and all(b"".join(map(table.__getitem__, i)) == raw for table, i in zip((a_bytes, b_bytes), (ids[0].tolist(), ids[1])))
-                found.append([np.asarray(i, dtype="<u4").tobytes() if fits else b"" for i in ids])
-            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("key"), *(pa.array([f[k] for f in found], pa.binary()) for k in (0, 1))], ["row", "key", "a", "b"])
-
-    return encode
+@lru_cache(maxsize=4)
+def _decimals(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The digits of each number of so many bits with a place for a sign after them, and which of the places are used."""
+    numbers = np.arange(1 << bits)
+    width = len(str(numbers[-1]))
+    digits = np.stack([numbers // 10**k % 10 + ord("0") for k in range(width - 1, -1, -1)] + [numbers], axis=1).astype(np.uint8)
+    used = np.stack([(numbers >= 10**k) | (k == 0) for k in range(width - 1, -1, -1)] + [numbers >= 0], axis=1)
+    return digits, used
 
 
 class Aligned:
@@ -90,6 +81,9 @@ class Aligned:
     def pairs(self, b_count: int) -> np.ndarray:
         return self.a[self.link_a].astype(np.int64) * b_count + self.b[self.link_b]
 
+    def different(self, b_count: int) -> np.ndarray:
+        return np.unique(self.pairs(b_count))
+
     def per_text(self, values: np.ndarray) -> np.ndarray:
         """Values of the links summed for each text."""
         upto = np.append(0, np.cumsum(values, dtype=np.int64))[self.links_upto]
@@ -105,34 +99,57 @@ class Aligned:
         # A group has its tokens of A first; the tokens of each side keep their order.
         place_a = np.arange(len(self.a)) + np.append(0, b_upto)[a_group]
         place_b = np.arange(len(self.b)) + a_upto[b_group]
-        ids = np.empty(len(self.a) + len(self.b), dtype=np.int64)
+        ids = np.empty(len(self.a) + len(self.b), dtype=np.int32)
         ids[place_a], ids[place_b] = self.a, self.b
         signs = np.full(len(ids), ord(","), dtype=np.uint8)
         signs[place_a[a_upto - 1]], signs[place_b[b_upto - 1]] = ord("|"), ord(";")
-        width = len(str(int(ids.max()))) if len(ids) else 1
-        digits = np.stack([ids // 10**k % 10 for k in range(width - 1, -1, -1)] + [signs], axis=1).astype(np.uint8)
-        digits[:, :-1] += ord("0")
-        shown = np.arange(width, -1, -1) <= np.maximum(np.searchsorted(10 ** np.arange(1, width), ids, side="right") + 1, 1)[:, None]
-        flat, sizes = digits[shown], np.append(0, np.cumsum(shown.sum(axis=1)))
+        digits, shown = _decimals(int(ids.max(initial=0)).bit_length())
+        rows, shown = digits[ids], shown[ids]
+        rows[:, -1] = signs
+        flat, sizes = rows[shown], np.append(0, np.cumsum(np.count_nonzero(shown, axis=1)))
         tokens = np.append(0, np.cumsum(self.n_a + self.n_b))
         for start, end in zip(sizes[tokens[:-1]], sizes[tokens[1:]]):
             yield flat[start : max(end - 1, start)].tobytes()
 
 
+def _encode(spec: str, model: bytes, a_sizes: np.ndarray, b_sizes: np.ndarray):
+    """Ids of both tokenizers for each text, as little-endian 32-bit integers, and with one row of each batch its different pairs."""
+
+    def encode(batches):
+        a, (b, b_bytes) = byte_level_encoder(spec, plain=True), _pieces(model)
+        for batch in batches:
+            texts = [t or "" for t in batch.column("text").to_pylist()]
+            found = []
+            for text, b_ids in zip(texts, b.encode(texts, num_threads=1)):
+                # Byte-level tokens always give back their text.
+                fits = text and b"".join(map(b_bytes.__getitem__, b_ids)) == f" {text}".encode()
+                found.append((a.encode(f" {text}").astype("<u4", copy=False).tobytes(), array("I", b_ids).tobytes()) if fits else (b"", b""))
+            different = [Aligned(part, a_sizes, b_sizes).different(len(b_bytes)) for part in _limited(found)]
+            pairs = [np.unique(np.concatenate(different)), *[None] * (len(found) - 1)] if found else []
+            columns = [batch.column("row"), batch.column("key"), *(pa.array([f[k] for f in found], pa.binary()) for k in (0, 1)), pa.array(pairs, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["row", "key", "a", "b", "pairs"])
+
+    return encode
+
+
+def _limited(texts: list[tuple[bytes, bytes]]) -> Iterator[list[tuple[bytes, bytes]]]:
+    """The texts in runs of about TOKENS_AT_ONCE tokens."""
+    start, held = 0, 0
+    for k, (ids, _) in enumerate(texts, 1):
+        held += len(ids) // 4
+        if held >= TOKENS_AT_ONCE or k == len(texts):
+            yield texts[start:k]
+            start, held = k, 0
+
+
 def _portions(batches) -> Iterator[tuple[list, list, list[tuple[bytes, bytes]]]]:
     """Rows, keys and ids of texts with about TOKENS_AT_ONCE tokens."""
-    rows, keys, texts, held = [], [], [], 0
     for batch in batches:
-        for row, key, a, b in zip(*(batch.column(c) for c in ("row", "key", "a", "b"))):
-            rows.append(row.as_py())
-            keys.append(key.as_py())
-            texts.append((a.as_py(), b.as_py()))
-            held += len(texts[-1][0]) // 4
-            if held >= TOKENS_AT_ONCE:
-                yield rows, keys, texts
-                rows, keys, texts, held = [], [], [], 0
-    if rows:
-        yield rows, keys, texts
+        rows, keys, *ids = (batch.column(c).to_pylist() for c in ("row", "key", "a", "b"))
+        at = 0
+        for texts in _limited(list(zip(*ids))):
+            yield rows[at : at + len(texts)], keys[at : at + len(texts)], texts
+            at += len(texts)
 
 
 def _mixed(keys: np.ndarray, seed: int) -> np.ndarray:
@@ -255,13 +272,10 @@ def align_corpus(docs: DataFrame, byte_level: str, piece_model: bytes, key: str
         a_sizes[i] = len(b)
     n_b = len(b_table)
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).cast("bigint").alias("key"), F.col(text).cast("string").alias("text"))
-    tokens = stored(rows.mapInArrow(_encode(byte_level, piece_model), "row bigint, key bigint, a binary, b binary"), "aligned-tokens")
-
-    def different_pairs(batches):
-        for _, _, texts in _portions(batches):
-            yield pa.RecordBatch.from_arrays([pa.array(np.unique(Aligned(texts, a_sizes, b_sizes).pairs(n_b)))], ["pair"])
-
-    pairs = stored(tokens.mapInArrow(different_pairs, "pair bigint").distinct(), "aligned-pairs")
+    encoded = rows.mapInArrow(_encode(byte_level, piece_model, a_sizes, b_sizes), "row bigint, key bigint, a binary, b binary, pairs array<bigint>")
+    encoded = stored(encoded, "aligned-tokens")
+    tokens = encoded.drop("pairs")
+    pairs = stored(encoded.where("pairs is not null").select(F.explode("pairs").alias("pair")).distinct(), "aligned-pairs")
     n_buckets = pairs.count() // bucket_pairs + 1
     functions = stored(
         pairs.groupBy((F.col("pair") % n_buckets).alias("bucket")).applyInArrow(_hash_bucket, "bucket bigint, levels array<binary>, pairs binary"),
@@ -307,14 +321,17 @@ def align_corpus(docs: DataFrame, byte_level: str, piece_model: bytes, key: str
             for rows, keys, texts in _portions(batches):
                 aligned = Aligned(texts, a_sizes, b_sizes)
                 pairs = aligned.pairs(n_b)
-                at = slots.find(pairs)
+                different = np.unique(pairs)
+                at = slots.find(different)
                 # The slot of a pair from another slice holds a different pair.
-                found = at >= 0
-                found[found] = known[at[found]] == pairs[found]
-                n = np.zeros(len(pairs), dtype=np.int64)
-                n[found] = counts[at[found]]
+                here = at >= 0
+                here[here] = known[at[here]] == different[here]
+                n, top = np.zeros(len(different), dtype=np.int64), np.zeros(len(different), dtype=bool)
+                n[here] = counts[at[here]]
+                top[here] = n[here] == best[different[here] % n_b]
+                of_link = np.searchsorted(different, pairs)
                 digests = [hashlib.sha256(t).hexdigest() if t else "" for t in aligned.group_texts()]
-                values = (aligned.n_a, aligned.n_b, *map(aligned.per_text, (aligned.closes, np.ones(len(pairs)), found & (n == best[aligned.b[aligned.link_b]]), n)))
+                values = (aligned.n_a, aligned.n_b, *map(aligned.per_text, (aligned.closes, np.ones(len(pairs)), top[of_link], n[of_link])))
                 yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), pa.array(keys, pa.int64()), *(pa.array(v, pa.int64()) for v in values), pa.array(digests, pa.string())], names)
 
         return look_up
