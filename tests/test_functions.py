@@ -21,7 +21,7 @@ def test_json_fields_keep_number_text_and_null(spark):
         ('{"ServiceName":"b"}',),
     ]
     df = spark.createDataFrame(rows, "value string").select(parse_record(F.col("value")).alias("r"))
-    got = [(r.serviceName, r.chargefee, r.provinceCode) for (r,) in (row.r for row in df.collect())]
+    got = [(r.serviceName, r.chargefee, r.provinceCode) for r, _ in (row.r for row in df.collect())]
     assert got == [("a", "1000", None), ("a", "1000", None), (None, None, "173"), (None, None, None)]
 
 
@@ -55,6 +55,8 @@ def test_compact_time_takes_exactly_17_characters(spark):
         ("{'serviceName':'x'}", True),
         ('{"chargefee":NaN}', True),
         ('{"serviceName":"x"} and more', True),
+        ('{"serviceName":"x"}] and more', True),
+        ('{"serviceName":"x"},{"serviceName":"y"}] and more', True),
         ('{"serviceName":"x"},{"serviceName":"y"}', True),
         ("1", True),
         (None, True),

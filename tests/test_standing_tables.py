@@ -6,9 +6,12 @@ from decimal import Decimal
 import pytest
 
 from topuplens.operators import reports
-from topuplens.plans import facts, sinks, streams
+from topuplens.plans import facts, files, sinks, streams
 from topuplens.plans.inputs import province_map
 from topuplens.settings import ENVELOPE_DDL
+from topuplens.sinks.changelog import ChangeLog
+from topuplens.sinks.counters import add_batch, read_store
+from topuplens.sinks.tables import read_replaced, replace_table
 from topuplens.sources.tables import read_table
 from topuplens.streaming import reports as S
 
@@ -80,10 +83,50 @@ def test_counter_store_counts_each_batch_once(spark, folders, tmp_path):
         ("20260303", 1, Decimal("7.00"), 1, 2000),
     ]
     assert rows(by_minute) == [("202603010800", 7), ("202603020900", 1), ("202603031000", 1)]
-    latest = spark.read.parquet(days).where("batch_id = 4 and store_value like 'kept%'")
+    latest = read_store(spark, days).where("store_value like 'kept%'")
     assert rows(latest.select("store_key", "hash_field", "store_value")) == [STORE[5], STORE[4]]
 
 
+def test_batch_leaves_other_months_of_the_counter_store_alone(spark, tmp_path):
+    seed = spark.createDataFrame([*STORE, ("20260401", "count", "1"), ("202604010000", None, "1")], "store_key string, hash_field string, store_value string")
+    table, ddl = str(tmp_path), "day string, orders bigint, amount decimal(28,2), successes bigint, duration_ms bigint"
+    add_batch(seed, table, 0, daily=spark.createDataFrame([], ddl))
+    assert rows(read_store(spark, table, 0).drop("bucket")) == rows(seed)
+    after = add_batch(seed, table, 1, daily=spark.createDataFrame([("20260401", 2, Decimal("3"), 1, 5)], ddl))
+    assert [f.name for f in (tmp_path / "batch_id=1").iterdir() if f.is_dir()] == ["bucket=202604"]
+    assert rows(after.where("store_key = '20260401'")) == [("20260401", "count", "3"), ("20260401", "money", "3.00"), ("20260401", "success", "1"), ("20260401", "time", "5")]
+    assert rows(after.where("store_key != '20260401'")) == rows(seed.where("store_key != '20260401'"))
+
+
+def test_ranking_is_replaced_whole_or_not_at_all(spark, folders, tmp_path):
+    table = str(tmp_path / "ranking")
+    sinks.sink_ranking_table(spark, folders["second"], table)
+    assert rows(sinks.sink_ranking_table(spark, folders["first"], table)) == [(1, "Anhui", 0.67)]
+    broken = facts.lowest_success_provinces(spark, folders["second"]).selectExpr("rank", "province", "raise_error('lost') AS success_rate")
+    with pytest.raises(Exception, match="lost"):
+        replace_table(broken, table)
+    assert rows(read_replaced(spark, table)) == [(1, "Anhui", 0.67)]
+
+
+def test_change_log_opens_a_bounded_number_of_folders(spark, tmp_path):
+    log = ChangeLog(str(tmp_path / "log"), ["k"], snapshot_every=3)
+    like = spark.createDataFrame([], "k string, v bigint")
+    assert log.latest(like).count() == 0 and log.after(spark, -1) is None
+    for b in range(11):
+        log.append(spark.createDataFrame([(f"k{b % 4}", b)], like.schema), b)
+        want = sorted((f"k{k}", max(n for n in range(b + 1) if n % 4 == k)) for k in range(min(b + 1, 4)))
+        latest = log.after(spark, b)
+        assert rows(latest) == want and len(latest.inputFiles()) <= 3 + len(want)
+    assert rows(log.latest(like)) == want
+
+
+def test_empty_log_files_give_empty_reports(spark, folders, tmp_path):
+    spark.createDataFrame([], "file_name string, line_no bigint, line string").write.parquet(f"{tmp_path}/log_file_lines.parquet")
+    read_table(spark, folders["first"], "province_lines").write.parquet(f"{tmp_path}/province_lines.parquet")
+    assert files.hourly_report_from_files(spark, str(tmp_path)).count() == 0
+    assert {r.rows for r in files.file_reports_batch(spark, str(tmp_path)).collect()} == {0}
+
+
 def test_log_without_notifications_gives_empty_reports(spark, folders):
     quiet = folders["quiet"]
     for job in (sinks.sink_hourly_totals, sinks.sink_province_failures, sinks.sink_province_rate, facts.recharge_facts, facts.rejected_records):
@@ -105,8 +148,8 @@ def test_running_totals_survive_a_restart(spark, folders, tmp_path):
         read_table(spark, folders[name], "log_messages").write.mode("append").parquet(log)
         messages = spark.readStream.schema(ENVELOPE_DDL).parquet(log)
         totals = S.running_daily(S.fact_stream(messages, province_map(spark, folders[name])))
-        streams.drain(S.keep_totals(totals, root))
+        streams.drain(S.keep_totals(totals, root, ["day"]))
     changes = spark.read.parquet(f"{root}/changes")
     assert changes.select("batch_id").distinct().count() == 2
-    latest = streams.latest_per_key(changes, ["day"])
-    assert rows(latest) == rows(facts.daily_overview(spark, folders["both"]).select(*latest.columns))
+    want = facts.daily_overview(spark, folders["both"])
+    assert rows(S.totals_log(root, ["day"]).latest(like=want)) == rows(want)

@@ -1,19 +1,25 @@
 """Streams replayed over a topic dump end where the batch jobs do, survive restarts and replays."""
 
-import os
-import tempfile
+import json
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from topuplens.operators import reports
+from topuplens.operators.validation import classify, facts_of
 from topuplens.plans import facts, positions, streams
 from topuplens.plans.inputs import province_map
+from topuplens.plans.streams import Intake
+from topuplens.settings import ENVELOPE_DDL
+from topuplens.sinks.counters import add_day_totals, stored_day_totals
 from topuplens.sinks.tables import read_report, summed_deltas
-from topuplens.sources.tables import read_table, table_path
+from topuplens.sources.positions import group_positions, kafka_starting_offsets
+from topuplens.sources.segments import write_segments
+from topuplens.sources.tables import read_table
 from topuplens.streaming import reports as S
-from topuplens.streaming.sources import replay_stream
+from topuplens.streaming.service import ServiceTables, all_reports_writer, written_store
+from topuplens.streaming.sources import segment_stream
 
 from .conftest import data_folder
 
@@ -29,17 +35,17 @@ def folder():
     return data_folder(FOLDER)
 
 
-# Messages per file, and so per micro-batch, where a test needs several batches.
-SMALL_FILES = 600
+# Four micro-batches: the folder has four partitions, each of about 3,900 messages.
+SMALL = Intake(offsets_per_file=1000, files_per_batch=4)
 
 
 def test_hourly_stream_equals_batch(spark, folder):
     assert rows(streams.hourly_report_stream(spark, folder)) == rows(facts.hourly_totals(spark, folder))
-    assert rows(streams.hourly_report_stream(spark, folder, records_per_file=SMALL_FILES)) == rows(facts.hourly_totals(spark, folder))
+    assert rows(streams.hourly_report_stream(spark, folder, intake=SMALL)) == rows(facts.hourly_totals(spark, folder))
 
 
 def test_batch_deltas_laws(spark, folder):
-    deltas = streams.stream_batch_deltas(spark, folder, records_per_file=SMALL_FILES)
+    deltas = streams.stream_batch_deltas(spark, folder, intake=SMALL)
     assert deltas.groupBy("batch_id", "hour").count().where("count > 1").count() == 0
     assert deltas.select("batch_id").distinct().count() > 1
     summed = summed_deltas(deltas, ["hour"], ["orders", "amount"])
@@ -47,66 +53,116 @@ def test_batch_deltas_laws(spark, folder):
 
 
 def test_running_reports_end_at_batch_reports(spark, folder):
-    size = SMALL_FILES
-    assert rows(streams.stream_running_totals(spark, folder, size)) == rows(facts.daily_overview(spark, folder))
-    assert rows(streams.stream_minute_trend(spark, folder, size)) == rows(facts.minute_orders(spark, folder))
-    assert rows(streams.stream_late_events(spark, folder, size)) == rows(facts.hourly_totals(spark, folder))
-    assert rows(streams.stream_province_failures(spark, folder, size)) == rows(facts.hourly_province_failures(spark, folder))
-    assert rows(streams.stream_province_rate(spark, folder, size)) == rows(facts.province_success_rate(spark, folder))
-    assert rows(streams.stream_top_provinces(spark, folder, size)) == rows(facts.top_provinces_by_orders(spark, folder))
+    assert rows(streams.stream_running_totals(spark, folder, SMALL)) == rows(facts.daily_overview(spark, folder))
+    assert rows(streams.stream_minute_trend(spark, folder, SMALL)) == rows(facts.minute_orders(spark, folder))
+    assert rows(streams.stream_late_events(spark, folder, SMALL)) == rows(facts.hourly_totals(spark, folder))
+    assert rows(streams.stream_province_failures(spark, folder, SMALL)) == rows(facts.hourly_province_failures(spark, folder))
+    assert rows(streams.stream_province_rate(spark, folder, SMALL)) == rows(facts.province_success_rate(spark, folder))
+    assert rows(streams.stream_top_provinces(spark, folder, SMALL)) == rows(facts.top_provinces_by_orders(spark, folder))
 
 
 def test_service_counters_equal_batch_counter_sink(spark, folder):
     from topuplens.plans import sinks
 
     want = rows(sinks.sink_daily_counters(spark, folder))
-    assert rows(streams.stream_all_reports(spark, folder, records_per_file=SMALL_FILES)) == want
+    assert rows(streams.stream_all_reports(spark, folder, intake=SMALL)) == want
     # Snapshots every second batch: batches then read a snapshot plus later rows.
-    assert rows(streams.stream_all_reports(spark, folder, records_per_file=SMALL_FILES, snapshot_every=2)) == want
+    assert rows(streams.stream_all_reports(spark, folder, intake=SMALL, snapshot_every=2)) == want
 
 
-def test_source_and_positions(spark, folder):
-    got = streams.stream_log_source(spark, folder)
+def distinct_offsets(messages):
+    """The offsets of each partition of the log topic, in order."""
+    rows = messages.where("topic = 'recharge-log'").select("partition_id", "msg_offset").distinct().collect()
+    found = {}
+    for r in sorted(rows):
+        found.setdefault(r.partition_id, []).append(r.msg_offset)
+    return found
+
+
+def test_source_returns_each_message_once(spark, folder):
     dump = read_table(spark, folder, "log_messages").where("topic = 'recharge-log'")
-    assert got.count() == dump.select("topic", "partition_id", "msg_offset").distinct().count()
-    want = dump.groupBy("topic", "partition_id").agg((F.max("msg_offset") + 1).alias("next_offset"))
-    assert rows(streams.stream_positions(spark, folder, records_per_file=SMALL_FILES)) == rows(want)
+    got = streams.stream_log_source(spark, folder)
+    assert got.schema.simpleString() == dump.select(*got.columns).schema.simpleString()
+    assert rows(got) == rows(dump.distinct())
+
+
+def test_no_unread_message_lies_below_a_saved_position(spark, folder, tmp_path):
+    offsets = distinct_offsets(read_table(spark, folder, "log_messages"))
+    assert rows(streams.stream_positions(spark, folder, SMALL)) == Counter(("recharge-log", p, o[-1] + 1) for p, o in offsets.items())
+    work, saved = str(tmp_path), {}
+    write_segments(read_table(spark, folder, "log_messages").where("topic = 'recharge-log'"), work, 700)
+
+    def note(batch, batch_id):
+        saved[batch_id] = (distinct_offsets(batch), {r.partition_id: r.next_offset for r in S.next_positions(batch).collect()})
+
+    streams.drain(segment_stream(spark, work, 3).writeStream.foreachBatch(note).start())
+    assert len(saved) > 5
+    read = {p: [] for p in offsets}
+    for _, (batch, positions_after) in sorted(saved.items()):
+        for p, some in batch.items():
+            read[p] += some
+            assert read[p] == [o for o in offsets[p] if o < positions_after[p]]
+    assert read == offsets
 
 
 def test_bounded_intake_laws(spark, folder):
+    offsets = distinct_offsets(read_table(spark, folder, "log_messages"))
     intake = streams.stream_bounded_intake(spark, folder).collect()
-    assert all(r.records <= 600 for r in intake)
-    dump = read_table(spark, folder, "log_messages").where("topic = 'recharge-log'")
-    per_partition = Counter()
+    per_batch, per_partition = Counter(), Counter()
     for r in intake:
+        per_batch[r.batch_id] += r.records
         per_partition[r.partition_id] += r.records
-    want = {r.partition_id: r.n for r in dump.groupBy("partition_id").agg(F.countDistinct("msg_offset").alias("n")).collect()}
-    assert dict(per_partition) == want
+    assert max(per_batch.values()) <= 600 * len(offsets)
+    assert per_partition == {p: len(o) for p, o in offsets.items()}
 
 
-def test_restart_continues_from_checkpoint(spark, folder):
-    work = tempfile.mkdtemp(prefix="restart-")
-    dump = read_table(spark, folder, "log_messages")
-    cut = {r.partition_id: r.mid for r in dump.groupBy("partition_id").agg(F.expr("percentile_disc(0.5) within group (order by msg_offset)").alias("mid")).collect()}
-    first_half = dump.where(" or ".join(f"(partition_id = {p} and msg_offset < {m})" for p, m in cut.items()))
-    first_half.write.parquet(f"{work}/dump_a")
-    dump.write.parquet(f"{work}/dump_b")
-    dim = province_map(spark, folder)
-    writer = S.batch_delta_writer(dim, f"{work}/deltas", f"{work}/rejects", f"{work}/positions")
-    for path in (f"{work}/dump_a", f"{work}/dump_b"):
-        q = (
-            replay_stream(spark, path, max_offsets_per_partition=600)
-            .writeStream.foreachBatch(writer)
-            .option("checkpointLocation", f"{work}/checkpoint")
-            .start()
-        )
-        streams.drain(q)
-    summed = summed_deltas(read_report(spark, f"{work}/deltas", like=facts.hourly_totals(spark, folder)), ["hour"], ["orders", "amount"])
-    assert rows(summed) == rows(facts.hourly_totals(spark, folder))
+def test_stream_starts_at_stored_positions(spark, folder, tmp_path):
+    stored = group_positions(positions.stored_positions(spark, folder))
+    write_segments(read_table(spark, folder, "log_messages").where("topic = 'recharge-log'"), str(tmp_path), 1000, stored)
+    read = spark.read.schema(ENVELOPE_DDL).parquet(f"{tmp_path}/segments").select("topic", "partition_id", "msg_offset", "value")
+    assert rows(read) == rows(positions.stream_resume(spark, folder))
 
 
-def test_replayed_batch_replaces_its_rows(spark, folder):
-    work = tempfile.mkdtemp(prefix="replay-")
+def test_kafka_offsets_list_every_partition(spark, folder):
+    stored = spark.createDataFrame(
+        [("g", "a-b", 1, 70), ("g", "a-b", 9, 5), ("other", "a-b", 0, 3)], "group_id string, topic string, partition_id int, next_offset bigint"
+    )
+    assert json.loads(kafka_starting_offsets(stored, "g", {"a-b": 3, "c": 1})) == {"a-b": {"0": -2, "1": 70, "2": -2}, "c": {"0": -2}}
+
+
+def test_service_restart_counts_unread_messages_once(spark, folder, tmp_path):
+    """The service stops midway, after a batch's output but before that batch is committed."""
+    store, dimension = read_table(spark, folder, "counter_store"), province_map(spark, folder)
+    unread = facts_of(classify(positions.stream_resume(spark, folder), dimension))
+    want = rows(add_day_totals(stored_day_totals(store), reports.daily_overview(unread)))
+    assert rows(streams.service_restart(spark, folder)) == want
+
+    write_segments(read_table(spark, folder, "log_messages").where("topic = 'recharge-log'"), str(tmp_path), 500, group_positions(positions.stored_positions(spark, folder)))
+    tables, stops = ServiceTables(f"{tmp_path}/tables"), [1]
+    write = all_reports_writer(spark, dimension, tables, store, snapshot_every=2)
+
+    def stopping(batch, batch_id):
+        write(batch, batch_id)
+        if batch_id in stops:
+            stops.remove(batch_id)
+            raise RuntimeError("stopped")
+
+    def run():
+        messages = segment_stream(spark, str(tmp_path), 3)
+        streams.drain(messages.writeStream.foreachBatch(stopping).option("checkpointLocation", f"{tmp_path}/checkpoint").start())
+
+    with pytest.raises(Exception, match="stopped"):
+        run()
+    run()
+    assert not stops and spark.read.parquet(tables.positions).select("batch_id").distinct().count() > 2
+    after = written_store(tables, store, snapshot_every=2)
+    assert rows(stored_day_totals(after)) == want
+    others = "not store_key rlike '^([0-9]{8}|[0-9]{12})$'"
+    assert rows(after.where(others)) == rows(store.where(others))
+
+
+def test_replayed_batch_replaces_its_rows(spark, folder, tmp_path):
+    work = str(tmp_path)
     dim = province_map(spark, folder)
     writer = S.batch_delta_writer(dim, f"{work}/deltas", f"{work}/rejects")
     batch = read_table(spark, folder, "log_messages").where("topic = 'recharge-log'").dropDuplicates(["topic", "partition_id", "msg_offset"])
@@ -115,21 +171,3 @@ def test_replayed_batch_replaces_its_rows(spark, folder):
     writer(batch.limit(0), 8)
     got = read_report(spark, f"{work}/deltas", like=facts.hourly_totals(spark, folder))
     assert rows(got) == rows(facts.hourly_totals(spark, folder))
-
-
-def test_resume_offsets_start_a_stream_where_positions_say(spark, folder):
-    pos = positions.stored_positions(spark, folder).where("group_id = 'recharge-stats' and topic = 'recharge-log'")
-    from topuplens.sources.positions import kafka_starting_offsets
-
-    start = kafka_starting_offsets(pos, "recharge-stats", ["recharge-log"])
-    work = tempfile.mkdtemp(prefix="resume-")
-    q = (
-        replay_stream(spark, table_path(folder, "log_messages"), starting_offsets=start)
-        .writeStream.format("parquet")
-        .option("path", f"{work}/out")
-        .option("checkpointLocation", f"{work}/ck")
-        .start()
-    )
-    streams.drain(q)
-    got = spark.read.parquet(f"{work}/out").select("topic", "partition_id", "msg_offset", "value")
-    assert rows(got) == rows(positions.stream_resume(spark, folder))

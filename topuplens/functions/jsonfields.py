@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,22 +29,28 @@ _BARE_NUMBER = (
 )
 
 
+# Closes the array that a text is read in. New in each process, so that no text can hold it.
+_END = uuid.uuid4().hex
+
+
 def parse_record(value: Column) -> Column:
     """Parse one JSON text into an array that holds the six fields as text, or no such record.
 
     The parser would rewrite a large or fractional number, so bare numbers are quoted first
-    and keep their literal digits. The text is read as the content of an array: anything
-    before or after the object then shows as a failed parse or a second element. JSON null
-    reads as a missing field.
+    and keep their literal digits. The text is read as the first element of an array whose
+    second is a mark. Anything before or after the object then shows as a failed parse, more
+    elements, or a missing mark. JSON null reads as a missing field.
     """
     quoted = F.regexp_replace(value, _BARE_NUMBER, '$1"$2"')
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    return F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), RECORDS_DDL, strict)
+    end = F.lit(',{"%s":"%s"}]' % (LOG_FIELDS[0], _END))
+    return F.from_json(F.concat(F.lit("["), quoted, end), RECORDS_DDL, strict)
 
 
 def is_malformed(record: Column) -> Column:
     """True when the value was null, not JSON, or not a single JSON object."""
-    return F.coalesce(F.size(record) != 1, F.lit(True)) | F.get(record, F.lit(0)).isNull()
+    closed = (F.size(record) == 2) & (F.get(record, F.lit(1))[LOG_FIELDS[0]] == _END)
+    return ~F.coalesce(closed, F.lit(False)) | F.get(record, F.lit(0)).isNull()
 
 
 def field(record: Column, name: str) -> Column:

@@ -41,7 +41,7 @@ def hourly_report_from_files(spark: SparkSession, folder: str, rejects_path: str
         "status", F.when(F.col("reject_reason").isNull(), F.lit("fact")).otherwise(F.lit("reject"))
     )
     staged.write.partitionBy("status").parquet(verdicts)
-    written = spark.read.parquet(verdicts)
+    written = spark.read.schema(staged.schema).parquet(verdicts)
     rejects = rejects_of(written.where(F.col("status") == "reject"), KEY)
     rejects.write.mode("overwrite").parquet(rejects_path or fresh_folder(spark, "file_rejects"))
     return reports.hourly_totals(facts_of(written.where(F.col("status") == "fact"), KEY))
@@ -61,7 +61,7 @@ def file_reports_batch(spark: SparkSession, folder: str, output: str | None = No
         "status", F.when(F.col("reject_reason").isNull(), F.lit("fact")).otherwise(F.lit("reject"))
     )
     staged.write.mode("overwrite").partitionBy("status").parquet(f"{root}/verdicts")
-    verdicts = spark.read.parquet(f"{root}/verdicts")
+    verdicts = spark.read.schema(staged.schema).parquet(f"{root}/verdicts")
     rejects_of(verdicts.where(F.col("status") == "reject"), KEY).write.mode("overwrite").parquet(f"{root}/rejects")
     facts = facts_of(verdicts.where(F.col("status") == "fact"), KEY)
     reports.measures_by_minute_province(facts).write.mode("overwrite").parquet(f"{root}/measures")

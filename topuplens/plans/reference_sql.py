@@ -259,8 +259,8 @@ STORED_DAY_COUNTERS_SQL = (
 
 STORED_MINUTE_COUNTERS_SQL = (
     "SELECT store_key AS minute, "
-    "coalesce(CAST(trunc(TRY_CAST(store_value AS DECIMAL(38,10))) AS BIGINT), 0) AS orders "
-    "FROM counter_store WHERE regexp_full_match(store_key, '[0-9]{12}') AND hash_field IS NULL"
+    "coalesce(CAST(trunc(max(TRY_CAST(store_value AS DECIMAL(38,10)))) AS BIGINT), 0) AS orders "
+    "FROM counter_store WHERE regexp_full_match(store_key, '[0-9]{12}') AND hash_field IS NULL GROUP BY store_key"
 )
 
 COUNTER_DRIFT_SQL = (

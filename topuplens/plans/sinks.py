@@ -1,7 +1,8 @@
 """Batch jobs that write the reports to their tables and the counter store.
 
 ``table`` names the table to write to and ``batch_id`` the batch of log messages
-in ``folder``. A batch written again replaces itself, and other batches stay. Without a
+in ``folder``. A batch written again replaces itself, and other batches stay. The ranking has
+no batches: each run replaces it. Without a
 table, a fresh one is made under the work root. Each job returns what the table
 holds afterwards, read back from storage.
 """
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from topuplens.plans import facts as J
 from topuplens.session import fresh_folder
 from topuplens.sinks import counters as C
-from topuplens.sinks.tables import append_batch, read_report, replace_table
+from topuplens.sinks.tables import append_batch, read_replaced, read_report, replace_table
 from topuplens.sources.tables import read_table
 
 
@@ -42,10 +43,11 @@ def sink_hourly_totals(spark: SparkSession, folder: str, table: str | None = Non
     return _append_and_read(rows, "hourly_totals", table, batch_id)
 
 
-def sink_ranking_table(spark: SparkSession, folder: str) -> DataFrame:
-    path = fresh_folder(spark, "ranking")
-    replace_table(J.lowest_success_provinces(spark, folder), path)
-    return spark.read.parquet(path).select("rank", "province", "success_rate")
+def sink_ranking_table(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """The ten provinces with the lowest success rate, in place of the ranking that ``table`` held before."""
+    table = table or fresh_folder(spark, "ranking")
+    replace_table(J.lowest_success_provinces(spark, folder), table)
+    return read_replaced(spark, table).select("rank", "province", "success_rate")
 
 
 def sink_daily_counters(spark: SparkSession, folder: str, table: str | None = None, batch_id: int = 0) -> DataFrame:

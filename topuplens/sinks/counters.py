@@ -6,15 +6,18 @@ with a null field. Other keys share the store and are never touched.
 
 New totals are written back as absolute values computed from the store as it
 was before the batch, so writing the same batch again gives the same store.
-``add_batch`` keeps such a store as a table with one version per batch.
+``add_batch`` keeps such a store as a table of buckets, one per month, of which a
+batch writes only those it changes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topuplens.sinks.tables import append_batch, read_if_written, read_report
+from topuplens.sinks.tables import read_if_written
 
 DAY_FIELDS = {"count": "orders", "money": "amount", "success": "successes", "time": "duration_ms"}
 
@@ -119,29 +122,55 @@ def updated_store(store: DataFrame, day_totals: DataFrame | None = None, minute_
     return out
 
 
+_STORE = ("store_key", "hash_field", "store_value")
+_STORE_DDL = "store_key string, hash_field string, store_value string, batch_id bigint, bucket string"
+
+
+def _bucket(key):
+    """The month of a day or minute key; all other keys share one bucket, which no batch changes."""
+    return F.when(key.rlike(_DAY_KEY) | key.rlike(_MINUTE_KEY), F.substring(key, 1, 6)).otherwise("other")
+
+
+def read_store(spark: SparkSession, table: str, batch_id: int | None = None) -> DataFrame | None:
+    """The store kept at ``table``, as of ``batch_id`` if given; None before its first batch.
+
+    Each bucket is read from the last batch that wrote it. Columns: those of a store, and ``bucket``.
+    """
+    written = read_if_written(spark, table, _STORE_DDL)
+    if written is not None and batch_id is not None:
+        written = written.where(F.col("batch_id") <= batch_id)
+    if written is None or written.isEmpty():
+        return None
+    last = written.groupBy("bucket").agg(F.max("batch_id").alias("batch_id"))
+    return written.join(last, ["bucket", "batch_id"], "left_semi").select(*_STORE, "bucket")
+
+
 def add_batch(
     seed: DataFrame, table: str, batch_id: int, daily: DataFrame | None = None, minutes: DataFrame | None = None
 ) -> DataFrame:
     """Add one batch's day and minute measures to the store kept at ``table``; returns the store after it.
 
-    The table holds a whole version of the store per batch, which suits batches
-    of hours or days. A batch is added to the version before it, or to ``seed``
-    when it is the first, so a batch delivered again writes the same version.
-    Batches are added in the order of their ids.
+    The first batch writes the whole of ``seed`` with its measures added, and each later one only
+    the buckets it changes. A batch is added to the store as it was before it, so delivered again
+    it writes the same values. Batches are added in the order of their ids.
     """
     spark = seed.sparkSession
-    store = seed.select("store_key", "hash_field", "store_value")
-    versions = read_if_written(spark, table)
-    if versions is not None:
-        last = versions.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-        if last is not None:
-            store = versions.where(F.col("batch_id") == last).select(*store.columns)
+    keys = [rows.select(F.col(key).alias("store_key")) for key, rows in (("day", daily), ("minute", minutes)) if rows is not None]
+    store = read_store(spark, table, batch_id - 1)
+    if store is None:
+        store = seed.select(*_STORE)
+    else:
+        none = seed.select("store_key").limit(0)
+        changed = reduce(DataFrame.unionByName, keys, none).select(_bucket(F.col("store_key")).alias("bucket")).distinct()
+        store = store.join(changed, "bucket", "left_semi").select(*_STORE)
     if daily is not None:
         daily = add_day_totals(stored_day_totals(store).join(daily.select("day"), "day", "left_semi"), daily)
     if minutes is not None:
         minutes = add_minute_counts(stored_minute_counts(store).join(minutes.select("minute"), "minute", "left_semi"), minutes)
-    append_batch(updated_store(store, daily, minutes), table, batch_id)
-    return read_report(spark, table, like=store, with_batch=True).where(F.col("batch_id") == batch_id).drop("batch_id")
+    after = updated_store(store, daily, minutes).withColumn("bucket", _bucket(F.col("store_key")))
+    after.write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/batch_id={int(batch_id)}")
+    store = read_store(spark, table, batch_id)
+    return (seed.limit(0) if store is None else store).select(*_STORE)
 
 
 def drift(stored: DataFrame, computed: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ provinces), not with the number of messages.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from topuplens.functions.rates import rounded_rate
 from topuplens.operators import rankings, reports
 from topuplens.operators.validation import classify, facts_of, rejects_of
 from topuplens.settings import MESSAGE_KEY
+from topuplens.sinks.changelog import ChangeLog
 from topuplens.sinks.tables import append_batch
 
 
@@ -65,15 +66,14 @@ def top_rows(counts: DataFrame, k: int = 10) -> DataFrame:
     return rankings.top_provinces_by_orders(rate_rows(counts), k)
 
 
-def change_log_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function appending each batch's rows, tagged with the batch.
+def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame]):
+    """A ``foreachBatch`` function appending what ``transform`` makes of each batch to a report table.
 
     A batch delivered again replaces its own rows.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = transform(batch) if transform else batch
-        append_batch(rows, path, batch_id)
+        append_batch(transform(batch), path, batch_id)
 
     return write
 
@@ -114,15 +114,36 @@ def intake_counts(batch: DataFrame) -> DataFrame:
     return batch.groupBy("topic", "partition_id").agg(F.count(F.lit(1)).alias("records"))
 
 
-def keep_totals(totals: DataFrame, root: str, transform: Callable[[DataFrame], DataFrame] | None = None, mode: str = "update"):
-    """Start a query that appends running ``totals`` to the table ``changes`` under ``root`` after each batch.
+# Keeps the state of running totals on local disk rather than on the heap.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-    The state is kept under the same root: started again there, with the same
-    source, the query goes on from the totals it had.
+
+def totals_log(root: str, keys: Sequence[str]) -> ChangeLog:
+    """Where ``keep_totals`` keeps the totals under ``root``."""
+    return ChangeLog(f"{root}/changes", keys)
+
+
+def keep_totals(
+    totals: DataFrame,
+    root: str,
+    keys: Sequence[str],
+    transform: Callable[[DataFrame], DataFrame] | None = None,
+    mode: str = "update",
+):
+    """Start a query that writes running ``totals`` to ``totals_log(root, keys)`` after each batch.
+
+    The state is kept under the same root: started again there, with the same source, the query
+    goes on from the totals it had. State never expires, so it is kept in RocksDB, with the
+    changes of each batch as its checkpoint. This sets the session's state store.
     """
-    return (
-        totals.writeStream.outputMode(mode)
-        .foreachBatch(change_log_writer(f"{root}/changes", transform))
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .start()
-    )
+    for name, value in _STATE_STORE.items():
+        totals.sparkSession.conf.set(name, value)
+    log = totals_log(root, keys)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        log.append(transform(batch) if transform else batch, batch_id)
+
+    return totals.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", f"{root}/checkpoint").start()

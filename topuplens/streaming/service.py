@@ -12,12 +12,9 @@ rolled up from that cube. Per micro-batch the service then
   replayed batch writes the same values again;
 * records the positions the batch reached, after all of its output.
 
-The counter tables are change logs of absolute values. Every
-``snapshot_every`` batches the latest value per key is also written as a
-snapshot, and a batch reads the newest snapshot older than itself plus the
-rows written since, so the work per batch does not grow with the age of the
-stream. Snapshot positions depend only on batch ids, so a replayed batch reads
-exactly what its first delivery read.
+The counter tables are change logs of absolute values (``topuplens.sinks.changelog``).
+A batch reads only the few folders that hold the latest ones, however old the
+stream is.
 
 Spark's checkpoint records each batch's offsets and commits them only after
 this function returns, so a restart resumes after the last finished batch.
@@ -26,12 +23,12 @@ this function returns, so a restart resumes after the last finished batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from topuplens.operators import reports
 from topuplens.operators.validation import facts_of, rejects_of
 from topuplens.sinks import counters as C
-from topuplens.sinks.tables import append_batch, latest_per_key, read_if_written
+from topuplens.sinks.changelog import ChangeLog
+from topuplens.sinks.tables import append_batch
 from topuplens.streaming.reports import classified_stream, next_positions
 
 
@@ -51,29 +48,9 @@ class ServiceTables:
 SNAPSHOT_EVERY = 100
 
 
-def _snapshot_before(batch_id: int, every: int) -> int:
-    """Batch id of the newest snapshot a batch may read: a multiple of ``every`` below it."""
-    return ((batch_id - 1) // every) * every
-
-
-def _latest_upto(spark: SparkSession, path: str, keys, upto: int, snapshot: int) -> DataFrame | None:
-    """Latest value per key over batches up to ``upto``, starting from the snapshot taken at ``snapshot``."""
-    log = read_if_written(spark, path)
-    if log is None:
-        return None
-    base = read_if_written(spark, f"{path}_snapshots/batch_id={snapshot}") if snapshot >= 0 else None
-    if base is None:
-        return latest_per_key(log.where(F.col("batch_id") <= upto), keys)
-    later = log.where((F.col("batch_id") > snapshot) & (F.col("batch_id") <= upto))
-    seeded = base.withColumn("batch_id", F.lit(snapshot).cast("bigint")).unionByName(later)
-    return latest_per_key(seeded, keys)
-
-
-def _take_snapshot(spark: SparkSession, path: str, keys, batch_id: int, every: int) -> None:
-    """Write the latest value per key as of ``batch_id`` (a multiple of ``every``)."""
-    latest = _latest_upto(spark, path, keys, batch_id, _snapshot_before(batch_id, every))
-    if latest is not None:
-        append_batch(latest, f"{path}_snapshots", batch_id)
+def _counter_logs(tables: ServiceTables, snapshot_every: int) -> tuple[ChangeLog, ChangeLog]:
+    """The change logs of the day totals and of the minute counts."""
+    return ChangeLog(tables.day_counters, ["day"], snapshot_every), ChangeLog(tables.minute_counters, ["minute"], snapshot_every)
 
 
 def all_reports_writer(
@@ -84,10 +61,8 @@ def all_reports_writer(
     snapshot_every: int = SNAPSHOT_EVERY,
 ):
     """The ``foreachBatch`` function of the service."""
-    if snapshot_every < 1:
-        raise ValueError("snapshot_every must be at least 1")
-    seed_days = C.stored_day_totals(store)
-    seed_minutes = C.stored_minute_counts(store)
+    days, minutes = _counter_logs(tables, snapshot_every)
+    stored_days, stored_minutes = C.stored_day_totals(store), C.stored_minute_counts(store)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         judged = classified_stream(batch, dimension).persist()
@@ -99,46 +74,33 @@ def all_reports_writer(
                 append_batch(out["hourly_totals"], tables.hourly_totals, batch_id)
                 append_batch(out["hourly_province_failures"], tables.province_failures, batch_id)
                 append_batch(out["province_success_rate"], tables.province_rate, batch_id)
-                _add_counters(spark, out["daily_overview"], out["minute_orders"], batch_id)
+                _add(days, stored_days, out["daily_overview"], C.add_day_totals, batch_id)
+                _add(minutes, stored_minutes, out["minute_orders"], C.add_minute_counts, batch_id)
             finally:
                 cube.unpersist()
         finally:
             judged.unpersist()
         append_batch(next_positions(batch), tables.positions, batch_id)
 
-    def _add_counters(spark, daily, minutes, batch_id):
-        snapshot = _snapshot_before(batch_id, snapshot_every)
-        prev_days = _latest_upto(spark, tables.day_counters, ["day"], batch_id - 1, snapshot)
-        prev_minutes = _latest_upto(spark, tables.minute_counters, ["minute"], batch_id - 1, snapshot)
-        base_days = seed_days if prev_days is None else _overlay(seed_days, prev_days, "day")
-        base_minutes = seed_minutes if prev_minutes is None else _overlay(seed_minutes, prev_minutes, "minute")
-        days = daily.select("day").distinct()
-        minute_keys = minutes.select("minute").distinct()
-        new_days = C.add_day_totals(base_days.join(days, "day", "left_semi"), daily)
-        new_minutes = C.add_minute_counts(base_minutes.join(minute_keys, "minute", "left_semi"), minutes)
-        append_batch(new_days, tables.day_counters, batch_id)
-        append_batch(new_minutes, tables.minute_counters, batch_id)
-        if batch_id % snapshot_every == 0:
-            _take_snapshot(spark, tables.day_counters, ["day"], batch_id, snapshot_every)
-            _take_snapshot(spark, tables.minute_counters, ["minute"], batch_id, snapshot_every)
+    def _add(log: ChangeLog, stored: DataFrame, delta: DataFrame, add, batch_id: int) -> None:
+        """Write the batch's keys with their totals as they stood before it plus its own."""
+        key = log.keys[0]
+        changed = log.after(spark, batch_id - 1)
+        before = stored if changed is None else _overlay(stored, changed, key)
+        log.append(add(before.join(delta.select(key), key, "left_semi"), delta), batch_id)
 
     return write
 
 
-def _overlay(seed: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """Seed values, replaced by the latest written value where one exists."""
-    return seed.join(changes.select(key), key, "left_anti").unionByName(changes.select(*seed.columns))
+def _overlay(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """Stored values, replaced by the latest written value where one exists."""
+    return stored.join(changes.select(key), key, "left_anti").unionByName(changes.select(*stored.columns))
 
 
-def counters_now(spark: SparkSession, tables: ServiceTables, store: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Day totals and minute counts as the store holds them now."""
-    days, minutes = C.stored_day_totals(store), C.stored_minute_counts(store)
-    new_days, new_minutes = read_if_written(spark, tables.day_counters), read_if_written(spark, tables.minute_counters)
-    if new_days is not None:
-        days = _overlay(days, latest_per_key(new_days, ["day"]), "day")
-    if new_minutes is not None:
-        minutes = _overlay(minutes, latest_per_key(new_minutes, ["minute"]), "minute")
-    return days, minutes
+def written_store(tables: ServiceTables, store: DataFrame, snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
+    """The counter store with the service's day and minute counters written back; other keys are unchanged."""
+    days, minutes = _counter_logs(tables, snapshot_every)
+    return C.updated_store(store, days.latest(C.stored_day_totals(store)), minutes.latest(C.stored_minute_counts(store)))
 
 
 def start_service(
