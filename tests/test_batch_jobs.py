@@ -7,6 +7,7 @@ import duckdb
 from pyspark.sql import functions as F
 
 from topuplens.plans import facts, files, positions, sinks
+from topuplens.sources.logfiles import scan_inferred
 from topuplens.sources.tables import table_path
 
 from .conftest import data_folder
@@ -120,3 +121,13 @@ def test_inferred_scan_reads_every_object_line(spark):
     df = files.json_scan_inferred(spark, data_folder(FOLDER))
     assert "serviceName" in df.columns and "requestId" in df.columns
     assert df.count() > 0
+
+
+def test_inferred_schema_covers_mixed_nested_and_broken_records(spark):
+    texts = ['{"a b":1,"c":{"d":null,"e":[1,2]},"VOID":1.5}', '{"a b":"t","VOID":2}', "x", "[1]", "", " "]
+    df = scan_inferred(spark.createDataFrame([(t,) for t in texts], "value string"))
+    types = {f.name: f.dataType.simpleString() for f in df.schema}
+    assert types == {"_corrupt_record": "string", "a b": "string", "c": "struct<d:string,e:array<bigint>>", "VOID": "decimal(21,1)"}
+    got = [(r["_corrupt_record"], r["a b"], r.c and r.c.e, r.VOID and float(r.VOID)) for r in df.collect()]
+    assert got == [(None, "1", [1, 2], 1.5), (None, "t", None, 2.0), ("x", None, None, None), ("[1]", None, None, None)]
+    assert scan_inferred(spark.createDataFrame([("x",)], "value string")).collect() == [("x",)]

@@ -89,14 +89,8 @@ def log_preview(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
 
 
 def json_scan_inferred(spark: SparkSession, folder: str, sampling_ratio: float = 1.0) -> DataFrame:
-    """Scan the log files with a schema Spark infers from the data.
-
-    The lines are first written out as JSON Lines text, as the producing
-    service stores them, then read back with schema inference.
-    """
-    out = fresh_folder(spark, "log_files")
-    logfiles.write_json_lines(read_table(spark, folder, "log_file_lines"), out)
-    return logfiles.scan_inferred(spark, out, sampling_ratio)
+    """The log files' records with every field that occurs in them, typed as the data shows."""
+    return logfiles.scan_inferred(file_records(spark, folder), sampling_ratio)
 
 
 def publish_log_lines(

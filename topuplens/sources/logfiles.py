@@ -6,7 +6,9 @@ one trailing carriage return are removed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topuplens.settings import LOG_TOPIC
@@ -40,20 +42,26 @@ def lines_as_messages(lines: DataFrame, topic: str = LOG_TOPIC) -> DataFrame:
     )
 
 
-def write_json_lines(lines: DataFrame, folder: str) -> None:
-    """Materialise the cleaned lines as JSON Lines text files."""
-    lines_as_records(lines).select("value").write.mode("overwrite").text(folder)
+# Types of inferred VARIANT schemas as column types. A field of mixed types is read as text, like one that is always null.
+_COLUMN_TYPES = {"OBJECT": "STRUCT", "VOID": "STRING", "VARIANT": "STRING"}
+# Quoted field names pass; an unquoted one is followed by a colon.
+_VARIANT_TYPE = re.compile(r"`(?:[^`]|``)*`|\b(?:OBJECT|VOID|VARIANT)\b(?!:)")
 
 
-def scan_inferred(spark: SparkSession, folder: str, sampling_ratio: float = 1.0) -> DataFrame:
-    """Read JSON Lines files with a schema inferred from the data.
+def scan_inferred(records: DataFrame, sampling_ratio: float = 1.0) -> DataFrame:
+    """Read JSON texts (``value``) with a schema inferred from the data, one column per field.
 
-    Lines that are not JSON objects land in ``_corrupt_record``. On very large
-    inputs pass a ``sampling_ratio`` below 1 so inference reads a sample.
+    Texts that are not JSON objects land in ``_corrupt_record``; blank ones are left out. On very
+    large inputs pass a ``sampling_ratio`` below 1, so inference reads a sample.
     """
-    return (
-        spark.read.option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "_corrupt_record")
-        .option("samplingRatio", sampling_ratio)
-        .json(folder)
-    )
+    value = F.col("value")
+    texts = records.where(F.trim(value) != "")
+    parsed = F.try_parse_json(value)
+    is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT<"), F.lit(False))
+    sample = texts if sampling_ratio >= 1 else texts.sample(sampling_ratio)
+    inferred = sample.where(is_object).agg(F.schema_of_variant_agg(parsed)).first()[0] or ""
+    corrupt = F.when(~is_object, value).alias("_corrupt_record")
+    if not inferred.startswith("OBJECT<"):
+        return texts.select(corrupt)
+    schema = _VARIANT_TYPE.sub(lambda m: _COLUMN_TYPES.get(m[0], m[0]), inferred)
+    return texts.select(corrupt, F.from_json(F.when(is_object, value), schema).alias("_r")).select("_corrupt_record", "_r.*")
