@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 from fractions import Fraction
 
@@ -71,7 +72,7 @@ def test_near_duplicates_leave_one_document_each(docs):
     assert simhash.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("together", [2000, 0])
+@pytest.mark.parametrize("together", [1 << 20, 0])
 def test_repeated_passages_equal_a_loop(docs, monkeypatch, together):
     monkeypatch.setattr(repeats, "TOGETHER", together)
     texts = [(r.text or "").encode() for r in docs.collect()]
@@ -86,6 +87,23 @@ def test_repeated_passages_equal_a_loop(docs, monkeypatch, together):
     assert all(bytes(r.kept) == kept((r.text or "").encode()) for r in found)
 
 
+def test_long_texts_of_one_hash_take_bounded_memory(spark):
+    dashes = b"-" * 3_000_000
+    tracemalloc.start()
+    found = [x for part in repeats.window_digests(dashes) for x in part]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20_000_000 and len(found) < 100
+    assert sum(n for _, n, _ in found) == len(dashes) - 199 and found[0][2][0][0] == 0 and found[-1][2][-1][1] == len(dashes)
+
+    # Made-up lines of dashes whose lengths differ, together longer than one task compares.
+    texts = [f"{k} start {'-' * (400_000 + k)} end {k}" for k in range(4)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    for r in repeats.without_repeats(rows, "cut").collect():
+        # Each text keeps its own beginning and end; "start " before and " end " after the dashes recur.
+        assert bytes(r.cut.kept).decode() == f"{r.doc_id}{r.doc_id}"
+
+
 def test_cut_documents_keep_their_columns(docs):
     cut = repeats.drop_repeats(docs)
     assert cut.columns == docs.columns
@@ -149,6 +167,16 @@ def test_mixing_keeps_every_row(docs):
     assert mixed.columns == docs.columns
     assert Counter(map(tuple, mixed.collect())) == Counter(map(tuple, docs.collect()))
     assert mixing.mix_sources(docs.limit(0)).count() == 0
+    numbered = mixing.mix_sources(docs.withColumn("PLACE", F.lit("x")), place="place", block_chars=500)
+    assert numbered.columns == [*docs.columns, "place"]
+    order = [r.doc_id for r in numbered.collect()]
+    assert [r.doc_id for r in numbered.orderBy("place", "doc_id").collect()] == order
+
+
+def test_blocks_grow_with_the_corpus():
+    assert mixing.block_length({"a": 10**6, None: 0}) == mixing.BLOCK_CHARS
+    huge = {"a": 9 * 10**13, "b": 10**13 + 1}
+    assert sum(n // mixing.block_length(huge) + 1 for n in huge.values()) <= mixing.MOST_BLOCKS + 2
 
 
 def test_sketches_estimate_and_merge(spark):

@@ -6,9 +6,9 @@ Giving each slot to the earliest deadline among the released blocks meets every
 so after any number of slots each source is less than one block away from its weight.
 
 The weights are taken as exact fractions, so this holds however long the run is and however
-many sources there are. The driver places the blocks: it holds a few numbers for each, that
-is for every ``block_chars`` characters of the corpus. The documents themselves only pass
-through built-in Spark expressions.
+many sources there are. The driver places the blocks and holds a few numbers for each. Blocks
+grow with the corpus, so that there are never more than ``MOST_BLOCKS`` and one for each source.
+The documents themselves only pass through built-in Spark expressions.
 
 No document is dropped or repeated. When a source runs out, its later slots stay empty and
 the others keep their order. Sources without weight follow after all others, in equal
@@ -30,24 +30,29 @@ from pyspark.sql import functions as F
 
 from topuplens.llm.common import free_name
 
+# The least length of a block, and the most blocks that all sources together are cut into.
 BLOCK_CHARS = 100_000
+MOST_BLOCKS = 1_000_000
 # Target weights follow each source's length to this power, which lifts small sources.
 FLATTEN = 0.7
 # Documents per shelf: the part of a source whose lengths one task adds up.
 SHELF_ROWS = 5_000
-# Smaller shares of all weights count as none; the slots of their blocks would outgrow a bigint.
-LEAST_SHARE = Fraction(1, 10**12)
+# The default of ``least_share``. With the most blocks, their deadlines still fit a bigint.
+LEAST_SHARE = 1e-12
 
 
-def pfair_slots(weights: Mapping[str | None, float], blocks: Mapping[str | None, int]) -> Iterator[tuple[str | None, int, int, int, int]]:
+def pfair_slots(
+    weights: Mapping[str | None, float], blocks: Mapping[str | None, int], least_share: float = LEAST_SHARE
+) -> Iterator[tuple[str | None, int, int, int, int]]:
     """Source, block, slot, release and deadline of all blocks, in the order of their slots.
 
-    ``blocks`` has the number of blocks of each source. Sources that ``weights`` leaves out have no weight.
+    ``blocks`` has the number of blocks of each source. Sources that ``weights`` leaves out have no
+    weight, and neither have those whose share of all weights is at most ``least_share``.
     """
     exact = {s: Fraction(max(weights.get(s, 0), 0)) for s in sorted(blocks, key=lambda s: (s is None, s or ""))}
     unit = math.lcm(*(w.denominator for w in exact.values()))
     whole = {s: int(w * unit) for s, w in exact.items()}
-    least = sum(whole.values()) * LEAST_SHARE
+    least = sum(whole.values()) * Fraction(least_share)
     start = 0
     for shares in ({s: w for s, w in whole.items() if w > least}, {s: 1 for s, w in whole.items() if w <= least}):
         end = start
@@ -83,11 +88,16 @@ def source_lengths(docs: DataFrame, source: str = "source", text: str = "text")
     return {s: n or 0 for s, n in lengths.collect()}
 
 
-def _plan(spark: SparkSession, weights: Mapping[str | None, float], blocks: Mapping[str | None, int]) -> DataFrame:
+def block_length(lengths: Mapping[str | None, int]) -> int:
+    """The characters of a block for sources of these lengths."""
+    return max(BLOCK_CHARS, -(-sum(lengths.values()) // MOST_BLOCKS))
+
+
+def _plan(spark: SparkSession, weights: Mapping[str | None, float], blocks: Mapping[str | None, int], least_share: float) -> DataFrame:
     """``pfair_slots`` as a table, with the sources' labels."""
     labels = {s: k for k, s in enumerate(blocks)}
     sources, *numbers = columns = [array("q") for _ in range(5)]
-    for s, *row in pfair_slots(weights, blocks):
+    for s, *row in pfair_slots(weights, blocks, least_share):
         sources.append(labels[s])
         for column, x in zip(numbers, row):
             column.append(x)
@@ -97,19 +107,22 @@ def _plan(spark: SparkSession, weights: Mapping[str | None, float], blocks: Mapp
 
 
 def schedule(docs: DataFrame, weights: Mapping[str | None, float] | None = None, key: str = "doc_id", source: str = "source",
-             text: str = "text", block_chars: int = BLOCK_CHARS, name: str = "place") -> DataFrame:
+             text: str = "text", block_chars: int | None = None, name: str = "place", least_share: float = LEAST_SHARE,
+             lengths: Mapping[str | None, int] | None = None) -> DataFrame:
     """``docs`` with a struct column ``name``: block, slot, release, deadline, n_chars, and
     offset, the characters of the source before the document.
 
     Read by (slot, offset), the documents are mixed at the target weights. Within a source
     they come in a fixed random order. ``weights`` defaults to each source's length to the
-    power ``FLATTEN``.
+    power ``FLATTEN``, and ``block_chars`` to ``block_length``. ``lengths`` are those of
+    ``source_lengths``, if already known.
     """
-    found = source_lengths(docs, source, text)
+    found = source_lengths(docs, source, text) if lengths is None else lengths
+    block_chars = block_chars or block_length(found)
     if weights is None:
         weights = {s: float(n) ** FLATTEN for s, n in found.items()}
     # An empty document at the very end of a source may start a block of its own.
-    plan = _plan(docs.sparkSession, weights, {s: n // block_chars + 1 for s, n in found.items()})
+    plan = _plan(docs.sparkSession, weights, {s: n // block_chars + 1 for s, n in found.items()}, least_share)
 
     s, shelf, turn, n, before, slots, earlier = (
         free_name(docs, f"_{c}") for c in ("s", "shelf", "turn", "n", "before", "slots", "earlier")
@@ -126,10 +139,10 @@ def schedule(docs: DataFrame, weights: Mapping[str | None, float] | None = None,
     def block_at(offset: Column) -> Column:
         return F.floor(offset / F.lit(block_chars)).cast("bigint")
 
-    lengths = placed.groupBy(s, shelf).agg(F.sum(n).alias(n))
+    shelf_lengths = placed.groupBy(s, shelf).agg(F.sum(n).alias(n))
     upto = F.sum(n).over(Window.partitionBy(s).orderBy(shelf).rowsBetween(Window.unboundedPreceding, 0))
     # Each shelf gets the slots of the blocks that it reaches into, in their order.
-    reached = lengths.withColumn("upto", upto).withColumn(earlier, F.col("upto") - F.col(n)).select(
+    reached = shelf_lengths.withColumn("upto", upto).withColumn(earlier, F.col("upto") - F.col(n)).select(
         s, shelf, earlier, F.explode(F.sequence(block_at(F.col(earlier)), block_at(F.col("upto")))).alias("block")
     )
     starts = (
@@ -153,14 +166,20 @@ def schedule(docs: DataFrame, weights: Mapping[str | None, float] | None = None,
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = None, place: str | None = None,
-                block_chars: int = BLOCK_CHARS, **options) -> DataFrame:
+                block_chars: int | None = None, key: str = "doc_id", source: str = "source", text: str = "text",
+                least_share: float = LEAST_SHARE) -> DataFrame:
     """The same documents and columns, sorted into the mixed order.
 
     Written files keep the order, but Spark may read them back in another. A bigint column
-    named by ``place`` restores it: sorted by it, the rows are in the mixed order again.
+    named by ``place`` restores it: sorted by it and then by ``key``, the rows are in the mixed
+    order again. Only documents without text share a place with others. The column takes the
+    place of one of that name.
     """
+    lengths = source_lengths(docs, source, text)
+    block_chars = block_chars or block_length(lengths)
     name = free_name(docs, "_place")
-    placed = schedule(docs, weights, name=name, block_chars=block_chars, **options)
+    placed = schedule(docs, weights, key, source, text, block_chars, name, least_share, lengths)
     slot, offset = F.col(f"`{name}`.slot"), F.col(f"`{name}`.offset")
-    columns = [*docs.columns, *([(slot * block_chars + offset % block_chars).alias(place)] if place else [])]
-    return placed.orderBy(slot, offset).select(*columns)
+    kept = [F.col(f"`{c}`") for c in docs.columns if not place or c.lower() != place.lower()]
+    number = [(slot * block_chars + offset % block_chars).alias(place)] if place else []
+    return placed.orderBy(slot, offset, key).select(*kept, *number)

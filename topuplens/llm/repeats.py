@@ -13,8 +13,9 @@ document, is removed. Documents are read as UTF-8 bytes and matches don't cross
    bytes of all suffixes, and suffixes that are equal that far are known. After ``LENGTH``
    rounds, those still together are the repeated windows. No suffix is sorted twice.
 
-A hash that very many different texts share isn't gathered in one task: there, each window's
-128-bit digest is counted instead, which finds the same windows.
+Texts of one hash that are long together, be they many or a single line of dashes, aren't
+gathered in one task: there, each window's 128-bit digest is counted instead, which finds the
+same windows.
 
 A null text is empty and short texts have no repeats. A row that repeats another repeats its text.
 """
@@ -38,8 +39,10 @@ STRETCH = 1 << 22
 SHARD = 1 << 16
 # Shards merged together, about as much as a core's cache holds.
 MERGED = 4
-# Different texts of one hash that one task compares.
-TOGETHER = 2000
+# Bytes of different texts of one hash that one task compares.
+TOGETHER = 1 << 20
+# Windows whose digests are held at a time.
+DIGESTS = 1 << 16
 
 
 def gram_hashes(data: np.ndarray, size: int = GRAM) -> np.ndarray:
@@ -180,6 +183,19 @@ def spans(starts: np.ndarray, length: int = LENGTH) -> list[tuple[int, int]]:
     return list(zip(starts[np.append(0, gaps + 1)].tolist(), (starts[np.append(gaps, len(starts) - 1)] + length).tolist()))
 
 
+def window_digests(piece: bytes, length: int = LENGTH) -> Iterator[list[tuple[bytes, int, list[tuple[int, int]]]]]:
+    """The digests of a text's windows, with how often each occurs and the stretches it covers.
+
+    Yields lists that each stand for up to ``DIGESTS`` neighbouring windows, so a long text of one
+    repeated character takes few rows and little memory.
+    """
+    for base in range(0, len(piece) - length + 1, DIGESTS):
+        found: dict[bytes, list[int]] = {}
+        for k in range(base, min(base + DIGESTS, len(piece) - length + 1)):
+            found.setdefault(xxhash.xxh3_128_digest(piece[k : k + length]), []).append(k)
+        yield [(digest, len(starts), spans(np.array(starts), length)) for digest, starts in found.items()]
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Stretches (id, h, start, end) to remove, for ``docs`` of id, text and h, a hash of the text."""
 
@@ -189,17 +205,17 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             yield pd.DataFrame(rows, columns=["id", "h", "gram", "body", "start", "windows", "twice"]).astype({"id": "Int64"})
 
     runs = stored(docs.mapInPandas(find, "id bigint, h bigint, gram bigint, body bigint, start int, windows int, twice boolean"), "runs")
-    bodies = runs.groupBy("gram", "body").agg(F.count("*").alias("n"), F.max("twice").alias("twice"))
-    grams = bodies.groupBy("gram").agg(F.sum("n").alias("runs"), F.count("*").alias("bodies"), F.max("twice").alias("any"))
-    shared = stored(bodies.join(grams.where("runs > 1 or any").select("gram", "bodies", "any"), "gram"), "shared-runs")
+    bodies = runs.groupBy("gram", "body").agg(F.count("*").alias("n"), F.max("twice").alias("twice"), F.max(F.col("windows") + F.lit(length - 1)).alias("size"))
+    grams = bodies.groupBy("gram").agg(F.sum("n").alias("runs"), F.count("*").alias("bodies"), F.max("twice").alias("any"), F.sum("size").alias("size"))
+    shared = stored(bodies.drop("size").join(grams.where("runs > 1 or any").select("gram", "bodies", "any", "size"), "gram"), "shared-runs")
     hits = stored(runs.drop("twice").join(shared, ["gram", "body"]), "run-hits")
     whole = hits.where("n > 1").select("id", "h", "start", (F.col("start") + F.col("windows") + F.lit(length - 1)).alias("end"))
 
     # One text for each body of a hash that has several, or that may repeat within itself.
     unsure = hits.where("bodies > 1 or any")
     one = F.min_by(F.struct("id", "h", "start", "windows"), F.struct("id", "h", "start")).alias("at")
-    chosen = unsure.groupBy("gram", "body").agg(one, F.first("n").alias("n"), F.first("bodies").alias("bodies"))
-    wanted = chosen.groupBy("at.id", "at.h").agg(F.collect_list(F.struct("gram", "n", "bodies", "at.start", "at.windows")).alias("runs"))
+    chosen = unsure.groupBy("gram", "body").agg(one, F.first("n").alias("n"), F.first("size").alias("size"))
+    wanted = chosen.groupBy("at.id", "at.h").agg(F.collect_list(F.struct("gram", "n", "size", "at.start", "at.windows")).alias("runs"))
     wanted = wanted.select(F.col("id").alias("i"), F.col("h").alias("hh"), "runs")
     once = docs.join(wanted, (docs["h"] == wanted["hh"]) & docs["id"].eqNullSafe(wanted["i"]))
 
@@ -208,11 +224,11 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             rows = []
             for i, h, t, found in zip(b["id"], b["h"], b["text"], b["runs"]):
                 data = t.encode("utf-8", "replace")
-                rows += [(i, h, r["gram"], r["n"], r["bodies"], r["start"], data[r["start"] : r["start"] + r["windows"] + length - 1]) for r in found]
-            yield pd.DataFrame(rows, columns=["id", "h", "gram", "n", "bodies", "start", "piece"]).astype({"id": "Int64"})
+                rows += [(i, h, r["gram"], r["n"], r["size"], r["start"], data[r["start"] : r["start"] + r["windows"] + length - 1]) for r in found]
+            yield pd.DataFrame(rows, columns=["id", "h", "gram", "n", "size", "start", "piece"]).astype({"id": "Int64"})
 
     pieces = stored(
-        once.select("id", "h", "text", "runs").mapInPandas(cut, "id bigint, h bigint, gram bigint, n bigint, bodies bigint, start int, piece binary"), "pieces"
+        once.select("id", "h", "text", "runs").mapInPandas(cut, "id bigint, h bigint, gram bigint, n bigint, size bigint, start int, piece binary"), "pieces"
     )
 
     def merge(batches):
@@ -230,18 +246,19 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             yield _repeats([r for _, rows in held for r in rows], length)
 
     edges = "id bigint, h bigint, start int, end int"
-    few = pieces.where(F.col("bodies") <= TOGETHER).repartition("gram").sortWithinPartitions("gram").mapInPandas(merge, edges)
+    few = pieces.where(F.col("size") <= TOGETHER).repartition("gram").sortWithinPartitions("gram").mapInPandas(merge, edges)
 
     def digests(batches):
         for b in batches:
-            rows = []
             for i, h, n, start, piece in zip(b["id"], b["h"], b["n"], b["start"], b["piece"]):
-                rows += [(i, h, n, start + k, xxhash.xxh3_128_digest(piece[k : k + length])) for k in range(len(piece) - length + 1)]
-            yield pd.DataFrame(rows, columns=["id", "h", "n", "start", "digest"]).astype({"id": "Int64"})
-
-    windows = pieces.where(F.col("bodies") > TOGETHER).mapInPandas(digests, "id bigint, h bigint, n bigint, start int, digest binary")
-    again = windows.groupBy("digest").agg(F.count("*").alias("c")).where("c > 1").select("digest")
-    many = windows.where("n = 1").join(again, "digest").select("id", "h", "start", (F.col("start") + F.lit(length)).alias("end"))
+                for found in window_digests(piece, length):
+                    rows = [(i, h, n, digest, c, [{"start": start + x, "end": start + y} for x, y in covered]) for digest, c, covered in found]
+                    yield pd.DataFrame(rows, columns=["id", "h", "n", "digest", "c", "covered"]).astype({"id": "Int64"})
+
+    kinds = "id bigint, h bigint, n bigint, digest binary, c bigint, covered array<struct<start:int,end:int>>"
+    windows = pieces.where(F.col("size") > TOGETHER).mapInPandas(digests, kinds)
+    again = windows.groupBy("digest").agg(F.sum("c").alias("all")).where(F.col("all") > 1).select("digest")
+    many = windows.where("n = 1").join(again, "digest").select("id", "h", F.inline("covered"))
     return whole.union(few).union(many)
 
 
