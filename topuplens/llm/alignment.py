@@ -36,7 +36,7 @@ BUCKET_PAIRS = 1 << 18
 # Pairs looked up in one pass: each takes some 17 bytes in every Python worker.
 SLICE_PAIRS = 1 << 23
 # Tokens aligned at once, beyond which only a single text goes.
-TOKENS_AT_ONCE = 1 << 20
+TOKENS_AT_ONCE = 1 << 18
 # Vectors added up by one task of the first level.
 FAN_IN = 64
 
