@@ -206,16 +206,16 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     runs = stored(docs.mapInPandas(find, "id bigint, h bigint, gram bigint, body bigint, start int, windows int, twice boolean"), "runs")
     bodies = runs.groupBy("gram", "body").agg(F.count("*").alias("n"), F.max("twice").alias("twice"), F.max(F.col("windows") + F.lit(length - 1)).alias("size"))
-    grams = bodies.groupBy("gram").agg(F.sum("n").alias("runs"), F.count("*").alias("bodies"), F.max("twice").alias("any"), F.sum("size").alias("size"))
-    shared = stored(bodies.drop("size").join(grams.where("runs > 1 or any").select("gram", "bodies", "any", "size"), "gram"), "shared-runs")
+    grams = bodies.groupBy("gram").agg(F.sum("n").alias("runs"), F.count("*").alias("bodies"), F.max("twice").alias("any"), F.sum("size").alias("together"))
+    shared = stored(bodies.join(grams.where("runs > 1 or any").select("gram", "bodies", "any", "together"), "gram"), "shared-runs")
     hits = stored(runs.drop("twice").join(shared, ["gram", "body"]), "run-hits")
     whole = hits.where("n > 1").select("id", "h", "start", (F.col("start") + F.col("windows") + F.lit(length - 1)).alias("end"))
 
     # One text for each body of a hash that has several, or that may repeat within itself.
     unsure = hits.where("bodies > 1 or any")
     one = F.min_by(F.struct("id", "h", "start", "windows"), F.struct("id", "h", "start")).alias("at")
-    chosen = unsure.groupBy("gram", "body").agg(one, F.first("n").alias("n"), F.first("size").alias("size"))
-    wanted = chosen.groupBy("at.id", "at.h").agg(F.collect_list(F.struct("gram", "n", "size", "at.start", "at.windows")).alias("runs"))
+    chosen = unsure.groupBy("gram", "body").agg(one, F.first("n").alias("n"), F.first("together").alias("together"))
+    wanted = chosen.groupBy("at.id", "at.h").agg(F.collect_list(F.struct("gram", "n", "together", "at.start", "at.windows")).alias("runs"))
     wanted = wanted.select(F.col("id").alias("i"), F.col("h").alias("hh"), "runs")
     once = docs.join(wanted, (docs["h"] == wanted["hh"]) & docs["id"].eqNullSafe(wanted["i"]))
 
@@ -224,11 +224,11 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             rows = []
             for i, h, t, found in zip(b["id"], b["h"], b["text"], b["runs"]):
                 data = t.encode("utf-8", "replace")
-                rows += [(i, h, r["gram"], r["n"], r["size"], r["start"], data[r["start"] : r["start"] + r["windows"] + length - 1]) for r in found]
-            yield pd.DataFrame(rows, columns=["id", "h", "gram", "n", "size", "start", "piece"]).astype({"id": "Int64"})
+                rows += [(i, h, r["gram"], r["n"], r["together"], r["start"], data[r["start"] : r["start"] + r["windows"] + length - 1]) for r in found]
+            yield pd.DataFrame(rows, columns=["id", "h", "gram", "n", "together", "start", "piece"]).astype({"id": "Int64"})
 
     pieces = stored(
-        once.select("id", "h", "text", "runs").mapInPandas(cut, "id bigint, h bigint, gram bigint, n bigint, size bigint, start int, piece binary"), "pieces"
+        once.select("id", "h", "text", "runs").mapInPandas(cut, "id bigint, h bigint, gram bigint, n bigint, together bigint, start int, piece binary"), "pieces"
     )
 
     def merge(batches):
@@ -246,7 +246,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             yield _repeats([r for _, rows in held for r in rows], length)
 
     edges = "id bigint, h bigint, start int, end int"
-    few = pieces.where(F.col("size") <= TOGETHER).repartition("gram").sortWithinPartitions("gram").mapInPandas(merge, edges)
+    few = pieces.where(F.col("together") <= TOGETHER).repartition("gram").sortWithinPartitions("gram").mapInPandas(merge, edges)
 
     def digests(batches):
         for b in batches:
@@ -256,7 +256,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                     yield pd.DataFrame(rows, columns=["id", "h", "n", "digest", "c", "covered"]).astype({"id": "Int64"})
 
     kinds = "id bigint, h bigint, n bigint, digest binary, c bigint, covered array<struct<start:int,end:int>>"
-    windows = pieces.where(F.col("size") > TOGETHER).mapInPandas(digests, kinds)
+    windows = pieces.where(F.col("together") > TOGETHER).mapInPandas(digests, kinds)
     again = windows.groupBy("digest").agg(F.sum("c").alias("all")).where(F.col("all") > 1).select("digest")
     many = windows.where("n = 1").join(again, "digest").select("id", "h", F.inline("covered"))
     return whole.union(few).union(many)
