@@ -1,8 +1,9 @@
 """Preparing the documents of a folder for training: filter, deduplicate, mix and encode.
 
 Each stage takes (spark, docs, folder) and returns a DataFrame. All but the last keep the
-columns of ``documents``, and the mix adds ``place``, by which the result can be sorted. ``run`` writes each stage's result and hands the written rows to
-the next, so a lost executor never costs more than one stage.
+columns of ``documents``, and the mix adds ``place``. Sorted by ``place`` and ``doc_id``, the
+result is in the mixed order. ``run`` writes each stage's result and hands the written rows to the
+next, so a lost executor never costs more than one stage.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Encode the texts; sorted by ``place``, the rows are in the mixed order."""
+    """Encode the texts; sorted by ``place`` and ``doc_id``, the rows are in the mixed order."""
     return bpe.encode_documents(docs, tokenizer_file("word_bpe_49k.json"), keep=["place"])
 
 
