@@ -1,6 +1,5 @@
 """Jobs without reference SQL, checked against brute-force restatements and laws."""
 
-import json
 from collections import Counter
 
 import duckdb

@@ -4,7 +4,6 @@ import json
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from topuplens.operators import reports
 from topuplens.operators.validation import classify, facts_of
