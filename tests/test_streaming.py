@@ -14,6 +14,7 @@ from topuplens.settings import ENVELOPE_DDL
 from topuplens.sinks.counters import add_day_totals, stored_day_totals
 from topuplens.sinks.tables import read_report, summed_deltas
 from topuplens.sources.positions import group_positions, kafka_starting_offsets
+from topuplens.sources import segments
 from topuplens.sources.segments import write_segments
 from topuplens.sources.tables import read_table
 from topuplens.streaming import reports as S
@@ -115,6 +116,34 @@ def test_bounded_intake_laws(spark, folder):
     assert per_partition == {p: len(o) for p, o in offsets.items()}
 
 
+def test_layout_takes_as_many_jobs_for_many_rounds_as_for_few(spark, tmp_path):
+    messages = spark.range(4000).selectExpr(
+        "'recharge-log' topic", "cast(id % 2 as int) partition_id", "id div 2 msg_offset", "cast(null as binary) msg_key", "'{}' value", "timestamp_seconds(id) ingest_ts"
+    )
+    jobs = {}
+    for size in (1000, 50):
+        spark.sparkContext.setJobGroup(f"layout-{size}", "")
+        write_segments(messages, f"{tmp_path}/{size}", size)
+        jobs[size] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"layout-{size}"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # Forty rounds. Listing their folders may take a job more.
+    assert jobs[50] <= jobs[1000] + 2
+
+
+@pytest.mark.parametrize("keeps_times", [True, False])
+def test_later_offsets_lie_in_later_files(spark, folder, tmp_path, monkeypatch, keeps_times):
+    if not keeps_times:  # as in an object store
+        monkeypatch.setattr(segments, "_keeps_times", lambda *_: False)
+    dump = read_table(spark, folder, "log_messages").where("topic = 'recharge-log'")
+    write_segments(dump, str(tmp_path), 700)
+    read = spark.read.schema(ENVELOPE_DDL).parquet(f"{tmp_path}/segments")
+    assert rows(read.select(*dump.columns)) == rows(dump.distinct())
+    files = read.groupBy("partition_id", "_metadata.file_path", "_metadata.file_modification_time").agg({"msg_offset": "min"}).collect()
+    by_offset = sorted((r.partition_id, r["min(msg_offset)"], r.file_modification_time) for r in files)
+    assert len(by_offset) > 20
+    assert all(a[2] < b[2] for a, b in zip(by_offset, by_offset[1:]) if a[0] == b[0])
+
+
 def test_stream_starts_at_stored_positions(spark, folder, tmp_path):
     stored = group_positions(positions.stored_positions(spark, folder))
     write_segments(read_table(spark, folder, "log_messages").where("topic = 'recharge-log'"), str(tmp_path), 1000, stored)
